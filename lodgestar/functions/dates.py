@@ -11,7 +11,7 @@ DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def valid_date_text(c: Column) -> Column:
     """True when the text is exactly yyyy-MM-dd and names a real day; null for null."""
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        c.rlike(DATE_SHAPE) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull())
+        c.rlike(DATE_SHAPE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull())
 
 
 def parse_date(c: Column, fmt: str = "yyyy-MM-dd") -> Column:

@@ -72,3 +72,210 @@ def season_pivot_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Borough-by-season revenue matrix."""
     s = _star(spark, folder)
     return acceptance.season_pivot_by_borough(s.fact_daily_revenue, s.dim_date, s.dim_location)
+
+
+# --- reconciliation checks -------------------------------------------------------
+
+def _checked(spark: SparkSession, folder: str):
+    from lodgestar.plans import checks
+    src = read_sources(spark, folder, with_shapes=False)
+    s = star.build_star_schema(src)
+    return checks, src, s
+
+
+def check_listing_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source listing id is a business key of the listing dimension."""
+    checks, src, s = _checked(spark, folder)
+    return checks.check_listing_ids(src.listings, s.dim_listing)
+
+
+def check_location_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source coordinate pair is in the location dimension."""
+    checks, src, s = _checked(spark, folder)
+    return checks.check_location_pairs(src.listings, s.dim_location)
+
+
+def check_fact_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact coordinates equal the listing's source coordinates."""
+    checks, src, s = _checked(spark, folder)
+    return checks.check_fact_coordinates(src.listings, s.dim_listing, s.fact_daily_revenue)
+
+
+def check_fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact has as many rows as the calendar."""
+    checks, src, s = _checked(spark, folder)
+    return checks.check_fact_row_count(src.calendar, s.fact_daily_revenue)
+
+
+def check_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The four check rows in order (the load gate raises on the first failure)."""
+    checks, src, s = _checked(spark, folder)
+    return checks.check_all(src.listings, src.calendar, s.dim_listing, s.dim_location, s.fact_daily_revenue)
+
+
+# --- current calendar and market reports -------------------------------------------
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    from lodgestar.plans import current
+    return current.upsert_calendar_latest(read_table(spark, folder, "calendar"))
+
+
+def _place(spark: SparkSession, folder: str) -> DataFrame:
+    from lodgestar.plans import market
+    return market.listing_place(read_table(spark, folder, "listings"), read_table(spark, folder, "listings_details"),
+                                read_table(spark, folder, "neighbourhoods"))
+
+
+def upsert_calendar_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current calendar: latest scrape of each listing-night."""
+    return _current(spark, folder)
+
+
+def monthly_listing_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing and month: nights, occupied nights, revenue."""
+    from lodgestar.plans import market
+    return market.monthly_listing_revenue(_current(spark, folder))
+
+
+def neighbourhood_occupancy_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy rate per neighbourhood and month."""
+    from lodgestar.plans import market
+    return market.neighbourhood_occupancy_rate(_current(spark, folder), _place(spark, folder))
+
+
+def average_daily_rate_by_room_type(spark: SparkSession, folder: str) -> DataFrame:
+    """ADR by room type and month."""
+    from lodgestar.plans import market
+    return market.average_daily_rate_by_room_type(_current(spark, folder), read_table(spark, folder, "listings"))
+
+
+def revpar_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
+    """RevPAR by borough and month."""
+    from lodgestar.plans import market
+    return market.revpar_by_borough_month(_current(spark, folder), _place(spark, folder))
+
+
+def top_listings_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten highest-revenue listings per borough."""
+    from lodgestar.plans import market
+    return market.top_listings_by_revenue(_current(spark, folder), _place(spark, folder))
+
+
+def host_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host: listings, nights, occupancy and revenue."""
+    from lodgestar.plans import market
+    return market.host_portfolio_summary(_current(spark, folder), read_table(spark, folder, "listings"))
+
+
+def revenue_cube_borough_room_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue cube over borough, room type and month."""
+    from lodgestar.plans import market
+    return market.revenue_cube_borough_room_month(_current(spark, folder), _place(spark, folder),
+                                                  read_table(spark, folder, "listings"))
+
+
+def weekend_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend versus weekday price per neighbourhood."""
+    from lodgestar.plans import market
+    return market.weekend_premium(_current(spark, folder), _place(spark, folder))
+
+
+def price_vs_default_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly prices against the listing's default price."""
+    from lodgestar.plans import market
+    return market.price_vs_default_gap(_current(spark, folder), read_table(spark, folder, "listings"))
+
+
+def listing_rank_in_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue rank of each listing in its neighbourhood."""
+    from lodgestar.plans import market
+    return market.listing_rank_in_neighbourhood(_current(spark, folder), _place(spark, folder))
+
+
+def price_outlier_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights priced above three times the listing median."""
+    from lodgestar.plans import market
+    return market.price_outlier_nights(_current(spark, folder))
+
+
+def superhost_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy and price by superhost flag."""
+    from lodgestar.plans import market
+    return market.superhost_performance(_current(spark, folder), read_table(spark, folder, "listings_details"))
+
+
+def exact_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact night-price quantiles per neighbourhood."""
+    from lodgestar.plans import market
+    return market.exact_price_quantiles(_current(spark, folder), _place(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based night-price quantiles per neighbourhood."""
+    from lodgestar.plans import market
+    return market.approx_price_quantiles(_current(spark, folder), _place(spark, folder))
+
+
+# --- source quality ------------------------------------------------------------------
+
+def _q():
+    from lodgestar.plans import quality
+    return quality
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls, distinct values and blanks per column of the five sources."""
+    from lodgestar.sources import SOURCE_TABLES
+    return _q().column_profile({t: read_table(spark, folder, t) for t in SOURCE_TABLES})
+
+
+def calendar_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated calendar rows and their copies."""
+    return _q().calendar_duplicate_rows(read_table(spark, folder, "calendar"))
+
+
+def superseded_calendar_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing: rows replaced by later snapshots."""
+    return _q().superseded_calendar_rows(read_table(spark, folder, "calendar"))
+
+
+def orphan_calendar_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar listing ids without a listings row."""
+    return _q().orphan_calendar_rows(read_table(spark, folder, "calendar"), read_table(spark, folder, "listings"))
+
+
+def details_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids not matched one to one between listings and details."""
+    return _q().details_coverage(read_table(spark, folder, "listings"), read_table(spark, folder, "listings_details"))
+
+
+def unmatched_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail neighbourhood names missing from the lookup."""
+    return _q().unmatched_neighbourhoods(read_table(spark, folder, "listings_details"),
+                                         read_table(spark, folder, "neighbourhoods"))
+
+
+def host_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts spelled differently across rows."""
+    return _q().host_name_variants(read_table(spark, folder, "listings"), read_table(spark, folder, "listings_details"))
+
+
+def lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup names occurring more than once after normalisation."""
+    return _q().lookup_conflicts(read_table(spark, folder, "neighbourhoods"))
+
+
+def listing_profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing descriptive fields per listing."""
+    return _q().listing_profile_completeness(read_table(spark, folder, "listings"),
+                                             read_table(spark, folder, "listings_details"))
+
+
+def money_text_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Forms of money text in calendar and details."""
+    return _q().money_text_forms(read_table(spark, folder, "calendar"), read_table(spark, folder, "listings_details"))
+
+
+def validate_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined calendar rows with their reason."""
+    return _q().validate_calendar(read_table(spark, folder, "calendar"))[1]
