@@ -279,3 +279,107 @@ def money_text_forms(spark: SparkSession, folder: str) -> DataFrame:
 def validate_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined calendar rows with their reason."""
     return _q().validate_calendar(read_table(spark, folder, "calendar"))[1]
+
+
+# --- snapshot comparisons ------------------------------------------------------------
+
+def _s():
+    from lodgestar.plans import snapshots
+    return snapshots
+
+
+def forward_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Free nights ahead of each snapshot."""
+    return _s().forward_availability(read_table(spark, folder, "calendar"))
+
+
+def booked_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights booked between consecutive snapshots."""
+    return _s().booked_between_snapshots(read_table(spark, folder, "calendar"))
+
+
+def price_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Night price changes between consecutive snapshots."""
+    return _s().price_changes_between_snapshots(read_table(spark, folder, "calendar"))
+
+
+def occupied_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive occupied nights in the current calendar."""
+    return _s().occupied_runs(_current(spark, folder))
+
+
+def rolling_7_night_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-night occupancy per listing and night."""
+    return _s().rolling_7_night_occupancy(_current(spark, folder))
+
+
+def listing_calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing: span of nights, missing nights and snapshots."""
+    return _s().listing_calendar_coverage(read_table(spark, folder, "calendar"))
+
+
+# --- sketches, skew and sampling -----------------------------------------------------
+
+def approx_distinct_listings_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listings per month."""
+    from lodgestar.plans import stats
+    return stats.approx_distinct_listings_by_month(read_table(spark, folder, "calendar"))
+
+
+def heavy_hitter_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings holding at least one per cent of calendar rows."""
+    from lodgestar.plans import stats
+    return stats.heavy_hitter_listings(read_table(spark, folder, "calendar"))
+
+
+def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten per cent listings sample per room type (seed 42)."""
+    from lodgestar.plans import stats
+    return stats.stratified_listing_sample(read_table(spark, folder, "listings"))
+
+
+# --- sources, sinks and the refresh -----------------------------------------------------
+
+def geojson_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundary features with polygons at MultiPolygon depth."""
+    from lodgestar.sources.geojson import geojson_scan as scan
+    return scan(read_table(spark, folder, "neighbourhood_shapes"))
+
+
+def extract_sources(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read the five source files by declared schema; rows read per source."""
+    from lodgestar.sources.extract import extract_sources as extract, rows_read
+    return rows_read(extract(spark, paths))
+
+
+def csv_export(spark: SparkSession, folder: str, target_folder: str) -> DataFrame:
+    """Write the fact as headerless CSV into ``target_folder``; return the files read back."""
+    from lodgestar.sinks import csv_export as export, read_csv_export
+    fact = fact_daily_revenue(spark, folder)
+    export(fact, target_folder)
+    return read_csv_export(spark, target_folder, fact.schema)
+
+
+def bulk_load(spark: SparkSession, folder: str, database: str, table: str = "fact_daily_revenue") -> DataFrame:
+    """Replace the fact table in ``database`` through parallel writes; rows loaded."""
+    from lodgestar.sinks import bulk_load as load
+    return load(fact_daily_revenue(spark, folder), database, table)
+
+
+def publish_star_schema(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Build the star tables and replace them in ``database``; rows written per table."""
+    from lodgestar.sinks import publish_star_schema as publish
+    return publish(spark, _star(spark, folder).tables(), database)
+
+
+def run_etl(spark: SparkSession, paths: dict[str, str], database: str) -> DataFrame:
+    """Full refresh from source files: extract, build, stage, check, publish."""
+    from lodgestar.plans.refresh import run_refresh
+    from lodgestar.sources.extract import extract_sources as extract
+    return run_refresh(spark, extract(spark, paths), database)
+
+
+def run_etl_from_tables(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Full refresh from a folder of Parquet source tables."""
+    from lodgestar.plans.refresh import run_refresh
+    return run_refresh(spark, read_sources(spark, folder), database)
