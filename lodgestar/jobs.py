@@ -383,3 +383,19 @@ def run_etl_from_tables(spark: SparkSession, folder: str, database: str) -> Data
     """Full refresh from a folder of Parquet source tables."""
     from lodgestar.plans.refresh import run_refresh
     return run_refresh(spark, read_sources(spark, folder), database)
+
+
+# --- listing history ---------------------------------------------------------------------
+
+def dim_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of listing detail attributes."""
+    from lodgestar.plans import history
+    return history.dim_listing_history(read_table(spark, folder, "listings_details"))
+
+
+def calendar_with_listing_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows with the listing version valid at scrape time."""
+    from lodgestar.plans import history
+    return history.calendar_with_listing_version(
+        read_table(spark, folder, "calendar"),
+        history.dim_listing_history(read_table(spark, folder, "listings_details")))

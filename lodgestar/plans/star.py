@@ -128,24 +128,23 @@ def dim_date(calendar: DataFrame) -> DataFrame:
     return keyed.select("date_id", "full_date", *[v.alias(k) for k, v in parts.items()])
 
 
-def fact_daily_revenue(calendar: DataFrame, listings: DataFrame,
-                       dates: DataFrame | None = None) -> DataFrame:
-    """One row per calendar row with price, flag, default price and the three keys.
+def listing_lookup(listings: DataFrame) -> DataFrame:
+    """Per-id lookup of the fact: default price of every listings row with the id, surrogate and coordinates.
 
-    All per-listing lookups are combined into one table keyed by listing id
-    (default prices of every listings row with the id, the surrogate key and the
-    first row's coordinates), so the calendar is shuffled once for one join.
-    The date dimension is small and bounded by the number of days; the planner
-    broadcasts it once its measured size is known.
+    A repeated listings id contributes one row per listings row, so the fact
+    fans out exactly as a join to the raw listings would.
     """
     keyed = keyed_listings(listings).select(
         F.col("id").alias("k_id"), "listing_id_surrogate", "latitude", "longitude")
     prices = listings.select(F.col("id").alias("p_id"), F.col("price").alias("default_price"))
-    per_id = prices.join(keyed, prices["p_id"].eqNullSafe(keyed["k_id"]), "inner").drop("k_id")
+    return prices.join(keyed, prices["p_id"].eqNullSafe(keyed["k_id"]), "inner").drop("k_id")
+
+
+def attach_fact_keys(calendar: DataFrame, lookup: DataFrame, dates: DataFrame) -> DataFrame:
+    """Fact rows for raw calendar rows (batch or stream) from the per-id lookup and the date dimension."""
     cal = clean_calendar(calendar).select("listing_id", "date", "daily_price", "occupied_flag")
-    dates = dates if dates is not None else dim_date(calendar)
     d = dates.select("date_id", F.col("full_date").alias("d_date"))
-    joined = (cal.join(per_id, cal["listing_id"].eqNullSafe(per_id["p_id"]), "left")
+    joined = (cal.join(lookup, cal["listing_id"].eqNullSafe(lookup["p_id"]), "left")
               .join(d, F.col("date").eqNullSafe(d["d_date"]), "left"))
     return joined.select(
         "daily_price", "occupied_flag", "default_price",
@@ -154,6 +153,20 @@ def fact_daily_revenue(calendar: DataFrame, listings: DataFrame,
     )
 
 
+def fact_daily_revenue(calendar: DataFrame, listings: DataFrame,
+                       dates: DataFrame | None = None) -> DataFrame:
+    """One row per calendar row with price, flag, default price and the three keys.
+
+    All per-listing lookups are combined into one table keyed by listing id
+    (:func:`listing_lookup`), so the calendar is shuffled at most once, for one
+    join; while that table is small the planner broadcasts it instead. The date
+    dimension is bounded by the number of days and is broadcast once its
+    measured size is known. Orphan rows are kept with null keys.
+    """
+    dates = dates if dates is not None else dim_date(calendar)
+    return attach_fact_keys(calendar, listing_lookup(listings), dates)
+
+
 @dataclass(frozen=True)
 class StarSchema:
     """The four published tables of one refresh."""
