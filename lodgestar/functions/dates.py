@@ -11,14 +11,21 @@ DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def valid_date_text(c: Column) -> Column:
     """True when the text is exactly yyyy-MM-dd and names a real day; null for null."""
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        c.rlike(DATE_SHAPE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull())
+        c.rlike(DATE_SHAPE) & c.try_cast("date").isNotNull())
 
 
 def parse_date(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text to date in the given format. Null stays null; any other text raises."""
-    shaped = c.rlike(DATE_SHAPE) if fmt == "yyyy-MM-dd" else F.lit(True)
+    """Text to date. Null stays null; any text that is not a real yyyy-MM-dd day raises.
+
+    The shape is checked first and the text then cast, which is several times
+    cheaper per row than pattern-based parsing; other formats use ``to_date``.
+    """
+    if fmt == "yyyy-MM-dd":
+        parsed = F.when(c.rlike(DATE_SHAPE), c.try_cast("date"))
+    else:
+        parsed = F.try_to_date(c, fmt)
     return (F.when(c.isNull(), F.lit(None).cast("date"))
-            .when(shaped, F.to_date(c, fmt))
+            .when(parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit("cannot parse date text: "), c)).cast("date")))
 
 

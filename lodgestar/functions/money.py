@@ -11,7 +11,7 @@ PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?$"
 
 def strip_money(c: Column) -> Column:
     """Remove every '$' and ',' from money text."""
-    return F.regexp_replace(c, "[$,]", "")
+    return F.translate(c, "$,", "")
 
 
 def is_plain_money(c: Column) -> Column:
@@ -27,7 +27,7 @@ def parse_money(c: Column, what: str = "price") -> Column:
     """
     cleaned = strip_money(c)
     return (F.when(c.isNull(), F.lit(None).cast("double"))
-            .when(cleaned.rlike(PLAIN_NUMBER), cleaned.cast("double"))
+            .when(cleaned.rlike(PLAIN_NUMBER), cleaned.try_cast("double"))
             .otherwise(F.raise_error(F.concat(F.lit(f"cannot parse {what} text: "), c)).cast("double")))
 
 
