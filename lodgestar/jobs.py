@@ -399,3 +399,67 @@ def calendar_with_listing_version(spark: SparkSession, folder: str) -> DataFrame
     return history.calendar_with_listing_version(
         read_table(spark, folder, "calendar"),
         history.dim_listing_history(read_table(spark, folder, "listings_details")))
+
+
+# --- listing attributes -------------------------------------------------------------------
+
+def amenity_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings offering each amenity."""
+    from lodgestar.plans import listing_attributes as la
+    return la.amenity_frequency(read_table(spark, folder, "listings_details"))
+
+
+def amenity_price_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean default price with and without each amenity."""
+    from lodgestar.plans import listing_attributes as la
+    return la.amenity_price_lift(read_table(spark, folder, "listings"), read_table(spark, folder, "listings_details"))
+
+
+def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and median price per grid cell."""
+    from lodgestar.plans import listing_attributes as la
+    return la.geo_grid_density(read_table(spark, folder, "listings"))
+
+
+def shared_building_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates shared by several listings."""
+    from lodgestar.plans import listing_attributes as la
+    return la.shared_building_listings(read_table(spark, folder, "listings"))
+
+
+# --- spatial -----------------------------------------------------------------------------------
+
+def borough_by_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhood and borough of each listing by the polygon containing it."""
+    from lodgestar.plans import spatial
+    return spatial.borough_by_shape(read_table(spark, folder, "listings"),
+                                    read_table(spark, folder, "neighbourhood_shapes"),
+                                    read_table(spark, folder, "neighbourhoods"))
+
+
+def neighbourhood_name_vs_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose stated neighbourhood differs from their polygon."""
+    from lodgestar.plans import spatial
+    return spatial.neighbourhood_name_vs_shape(read_table(spark, folder, "listings"),
+                                               read_table(spark, folder, "neighbourhood_shapes"),
+                                               read_table(spark, folder, "neighbourhoods"))
+
+
+def listings_within_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """Other listings within 500 metres of each listing."""
+    from lodgestar.plans import spatial
+    return spatial.listings_within_radius(read_table(spark, folder, "listings"))
+
+
+# --- text similarity and graph -------------------------------------------------------------------
+
+def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pairs with nearly identical descriptions."""
+    from lodgestar.plans import similarity
+    return similarity.near_duplicate_descriptions(read_table(spark, folder, "listings_details"))
+
+
+def host_location_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of listings linked by host or coordinates."""
+    from lodgestar.plans import graph
+    return graph.host_location_components(read_table(spark, folder, "listings"))
