@@ -463,3 +463,156 @@ def host_location_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of listings linked by host or coordinates."""
     from lodgestar.plans import graph
     return graph.host_location_components(read_table(spark, folder, "listings"))
+
+
+def nearest_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other listings of each listing."""
+    from lodgestar.plans import spatial
+    return spatial.nearest_listings(read_table(spark, folder, "listings"))
+
+
+# --- building-block operators on their own ----------------------------------------------------
+
+def _bb():
+    from lodgestar.plans import building_blocks
+    return building_blocks
+
+
+def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, n) for n in names]
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing columns selected, reordered and copied."""
+    return _bb().project_columns_job(*_t(spark, folder, "listings"))
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings with renamed columns."""
+    return _bb().rename_columns_job(*_t(spark, folder, "listings"))
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings without helper columns."""
+    return _bb().drop_columns_job(*_t(spark, folder, "listings"))
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup with normalised column names."""
+    return _bb().normalize_headers_job(*_t(spark, folder, "neighbourhoods"))
+
+
+def filter_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose name or room type differs from the detail export."""
+    return _bb().filter_mismatch_job(*_t(spark, folder, "listings", "listings_details"))
+
+
+def parse_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct date texts and their dates."""
+    return _bb().parse_date_job(*_t(spark, folder, "calendar"))
+
+
+def occupancy_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct availability texts and their flags."""
+    return _bb().occupancy_flag_job(*_t(spark, folder, "calendar"))
+
+
+def parse_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct price texts and their values."""
+    return _bb().parse_money_job(*_t(spark, folder, "calendar"))
+
+
+def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct neighbourhood texts and their normalised forms."""
+    return _bb().normalize_text_job(*_t(spark, folder, "listings_details"))
+
+
+def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates and their calendar parts."""
+    return _bb().date_parts_job(*_t(spark, folder, "calendar"))
+
+
+def iso_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates and their ISO weeks."""
+    return _bb().iso_week_job(*_t(spark, folder, "calendar"))
+
+
+def season(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct months and their seasons."""
+    return _bb().season_job(*_t(spark, folder, "calendar"))
+
+
+def join_left_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """All merged listing rows with suffixed detail columns."""
+    return _bb().join_left_suffix_job(*_t(spark, folder, "listings", "listings_details"))
+
+
+def join_normalized_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail rows with their borough by normalised name."""
+    return _bb().join_normalized_lookup_job(*_t(spark, folder, "listings_details", "neighbourhoods"))
+
+
+def join_default_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows with default prices."""
+    return _bb().join_default_price_job(*_t(spark, folder, "calendar", "listings"))
+
+
+def join_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows with surrogate listing keys."""
+    return _bb().join_surrogate_key_job(*_t(spark, folder, "calendar", "listings", "listings_details"))
+
+
+def join_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows with listing coordinates."""
+    return _bb().join_coordinates_job(*_t(spark, folder, "calendar", "listings"))
+
+
+def join_date_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows with date keys."""
+    return _bb().join_date_key_job(*_t(spark, folder, "calendar"))
+
+
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """First detail row per id."""
+    return _bb().dedup_keep_first_job(*_t(spark, folder, "listings_details"))
+
+
+def first_non_null(spark: SparkSession, folder: str) -> DataFrame:
+    """First non-null coordinates per listing id."""
+    return _bb().first_non_null_job(*_t(spark, folder, "listings"))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct calendar rows."""
+    return _bb().distinct_rows_job(*_t(spark, folder, "calendar"))
+
+
+def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count per source table."""
+    from lodgestar.sources import SOURCE_TABLES
+    return _bb().row_count_job({n: read_table(spark, folder, n) for n in SOURCE_TABLES})
+
+
+def surrogate_key_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings rows numbered in line_no order."""
+    return _bb().surrogate_key_arrival_job(*_t(spark, folder, "listings"))
+
+
+def surrogate_key_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct date texts numbered in value order."""
+    return _bb().surrogate_key_sorted_job(*_t(spark, folder, "calendar"))
+
+
+def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct date texts sorted with positions."""
+    return _bb().sort_rows_job(*_t(spark, folder, "calendar"))
+
+
+def empty_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero calendar rows with the calendar's schema."""
+    return _bb().empty_like_job(*_t(spark, folder, "calendar"))
+
+
+def missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail ids missing from the listing summary."""
+    return _bb().missing_keys_job(*_t(spark, folder, "listings", "listings_details"))

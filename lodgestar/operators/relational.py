@@ -119,3 +119,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
     """One-row frame with the row count."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
+def sort_rows(df: DataFrame, columns: Sequence[str], position: str | None = None) -> DataFrame:
+    """Ascending sort with nulls last (Spark's default puts nulls first).
+
+    With ``position`` set, adds the 1-based position in that order; numbering
+    runs in one partition, so use it on small frames only.
+    """
+    order = [F.col(c).asc_nulls_last() for c in columns]
+    if position is None:
+        return df.orderBy(*order)
+    return df.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint")).orderBy(position)
