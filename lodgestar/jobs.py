@@ -616,3 +616,30 @@ def empty_like(spark: SparkSession, folder: str) -> DataFrame:
 def missing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Detail ids missing from the listing summary."""
     return _bb().missing_keys_job(*_t(spark, folder, "listings", "listings_details"))
+
+
+# --- models ---------------------------------------------------------------------------------------
+
+def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Market areas by k-means over listing locations."""
+    from lodgestar.plans import models
+    return models.location_clusters(read_table(spark, folder, "listings"))
+
+
+def nightly_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested nightly prices for held-out listings' nights."""
+    from lodgestar.plans import models
+    return models.nightly_price_model(_current(spark, folder), read_table(spark, folder, "listings"),
+                                      read_table(spark, folder, "listings_details"))
+
+
+def occupancy_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking probability of each free future night."""
+    from lodgestar.plans import models
+    return models.occupancy_forecast(read_table(spark, folder, "calendar"), read_table(spark, folder, "listings"))
+
+
+def room_type_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Room type predicted from listing text, with flags."""
+    from lodgestar.plans import models
+    return models.room_type_from_text(read_table(spark, folder, "listings_details"))
