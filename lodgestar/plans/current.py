@@ -34,11 +34,15 @@ def calendar_nights(calendar: DataFrame) -> DataFrame:
 def latest_per_night(nights: DataFrame) -> DataFrame:
     """Keep the row with the greatest scraped_at per (listing_id, date).
 
-    Rows sharing a key and scraped_at are copies, so any of them may stay. The
-    partial group limit runs before the shuffle, so a listing scraped thousands
-    of times sends at most one row per night per task.
+    The greatest (scraped_at, values) struct wins; rows sharing a key and
+    scraped_at are copies, so ties are harmless. The aggregate combines rows
+    map-side before the shuffle, so a listing scraped thousands of times sends
+    at most one row per night per task.
     """
-    return dedup_keep_first(nights, KEY, [F.col("scraped_at").desc()]).select(*CURRENT_COLUMNS)
+    values = [c for c in CURRENT_COLUMNS if c not in KEY and c != "scraped_at"]
+    latest = nights.groupBy(*KEY).agg(F.max(F.struct("scraped_at", *values)).alias("__v"))
+    return latest.select(*KEY, *[F.col(f"__v.{c}").alias(c) for c in ["scraped_at", *values]]) \
+        .select(*CURRENT_COLUMNS)
 
 
 def upsert_calendar_latest(calendar: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming state (seen rows, latest snapshot per listing-night) can outgrow memory; RocksDB
+    # keeps it on local disk with changelog checkpoints to the query's checkpoint folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
