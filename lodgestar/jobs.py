@@ -643,3 +643,9 @@ def room_type_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Room type predicted from listing text, with flags."""
     from lodgestar.plans import models
     return models.room_type_from_text(read_table(spark, folder, "listings_details"))
+
+
+def join_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact coordinates beside the source coordinates they must equal."""
+    checks, src, s = _checked(spark, folder)
+    return checks.reconcile_coordinates(src.listings, s.dim_listing, s.fact_daily_revenue)
