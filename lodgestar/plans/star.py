@@ -19,6 +19,7 @@ from lodgestar.functions import (date_parts, normalize_name, occupancy_flag, par
                                  parse_money)
 from lodgestar.operators import dedup_keep_first, gapless_keys, sorted_keys
 from lodgestar.operators.sizing import broadcast_if_small
+from lodgestar.operators.skew import skew_safe_left_join
 from lodgestar.plans import sqlparts as q
 from lodgestar.sources import Sources
 
@@ -140,12 +141,20 @@ def listing_lookup(listings: DataFrame) -> DataFrame:
     return prices.join(keyed, prices["p_id"].eqNullSafe(keyed["k_id"]), "inner").drop("k_id")
 
 
-def attach_fact_keys(calendar: DataFrame, lookup: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fact rows for raw calendar rows (batch or stream) from the per-id lookup and the date dimension."""
+def attach_fact_keys(calendar: DataFrame, lookup: DataFrame, dates: DataFrame, streaming: bool = False) -> DataFrame:
+    """Fact rows for raw calendar rows (batch or stream) from the per-id lookup and the date dimension.
+
+    In batch, the per-id lookup is broadcast when counted small; beyond that,
+    hot listings are salted across tasks (:func:`skew_safe_left_join`). A
+    stream joins the fixed lookup as a stream-static join.
+    """
     cal = clean_calendar(calendar).select("listing_id", "date", "daily_price", "occupied_flag")
     d = dates.select("date_id", F.col("full_date").alias("d_date"))
-    joined = (cal.join(lookup, cal["listing_id"].eqNullSafe(lookup["p_id"]), "left")
-              .join(d, F.col("date").eqNullSafe(d["d_date"]), "left"))
+    if streaming:
+        with_ids = cal.join(lookup, cal["listing_id"].eqNullSafe(lookup["p_id"]), "left")
+    else:
+        with_ids = skew_safe_left_join(cal, lookup, "listing_id", "p_id")
+    joined = with_ids.join(d, F.col("date").eqNullSafe(d["d_date"]), "left")
     return joined.select(
         "daily_price", "occupied_flag", "default_price",
         F.col("listing_id_surrogate").alias("listing_id"),

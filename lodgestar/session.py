@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
+    # Let a file smaller than (cores x 4 MB) still split across cores (Parquet splits by row group);
+    # large files are cut at maxPartitionBytes either way.
+    "spark.sql.files.openCostInBytes": "512KB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     # Streaming state (seen rows, latest snapshot per listing-night) can outgrow memory; RocksDB

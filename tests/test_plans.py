@@ -52,3 +52,17 @@ def test_hot_listing_gives_the_same_answer_at_any_partitioning(spark):
     fa = sorted(map(tuple, fact_daily_revenue(cal.repartition(1), listings).collect()), key=str)
     fb = sorted(map(tuple, fact_daily_revenue(cal.repartition(17), listings.repartition(3)).collect()), key=str)
     assert fa == fb and len(fa) == len(rows)
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from lodgestar.operators.skew import skew_safe_left_join
+    # Made-up rows: key 1 holds most of the large side; key 3 has two lookup rows (fan-out); key 9 none.
+    big = spark.range(0, 5000).select(F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 5).alias("k"),
+                                      F.col("id").alias("v"))
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "n")], "sk long, name string")
+    plain = sorted(tuple(r) for r in big.join(small, big["k"].eqNullSafe(small["sk"]), "left")
+                   .select("k", "v", "sk", "name").collect())
+    salted = skew_safe_left_join(big, small, "k", "sk", broadcast_rows=0, share=0.1, salts=8)
+    assert sorted(tuple(r) for r in salted.select("k", "v", "sk", "name").collect()) == plain
