@@ -185,7 +185,7 @@ def missing_keys_job(listings: DataFrame, details: DataFrame) -> DataFrame:
     return missing_keys(details.select("id"), listings, ["id"])
 
 
-# Reference SQL ---------------------------------------------------------------------
+# SQL statements of the results ------------------------------------------------------
 
 PROJECT_COLUMNS_SQL = "SELECT room_type, id, name, id AS listing_id FROM listings"
 RENAME_COLUMNS_SQL = ("SELECT line_no, id AS listing_id, name AS listing_name, host_id, host_name AS host, "

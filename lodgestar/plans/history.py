@@ -89,7 +89,7 @@ def merge_dim_listing(existing: DataFrame, listings: DataFrame, details: DataFra
             .unionByName(untouched.select(*DIM_LISTING_COLUMNS)))
 
 
-# Reference SQL ---------------------------------------------------------------------
+# SQL statements of the results ------------------------------------------------------
 
 _HISTORY = """history AS (
   SELECT id AS listing_id, CAST(row_number() OVER w2 AS INTEGER) AS version, last_scraped AS valid_from,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgestar.functions import month_start
 from lodgestar.operators import dedup_keep_first
+from lodgestar.operators.ranking import rank_within
 from lodgestar.plans import sqlparts as q
 from lodgestar.plans.measures import MONEY, exact_mean, money_sum, money_total, ratio
 from lodgestar.plans.star import dim_location, first_detail_rows, listing_location_map
@@ -166,12 +167,15 @@ def price_vs_default_gap(current: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def listing_rank_in_neighbourhood(current: DataFrame, place: DataFrame) -> DataFrame:
-    """Revenue rank of each listing within its neighbourhood: dense rank and percent rank."""
-    r = _with_place(listing_revenue(current), place)
-    w = Window.partitionBy("neighborhood").orderBy(F.col("revenue").desc())
-    return r.select("listing_id", "neighborhood", "revenue",
-                    F.dense_rank().over(w).cast("int").alias("dense_rank"),
-                    F.percent_rank().over(w).alias("percent_rank"))
+    """Revenue rank of each listing within its neighbourhood: dense rank and percent rank.
+
+    Ranks come from :func:`rank_within`, so a neighbourhood holding most
+    listings is never sorted in one task.
+    """
+    r = _with_place(listing_revenue(current), place).select("listing_id", "neighborhood", "revenue")
+    ranked = rank_within(r, ["neighborhood"], "revenue")
+    pct = F.when(F.col("group_size") > 1, (F.col("rank") - 1) / (F.col("group_size") - 1)).otherwise(F.lit(0.0))
+    return ranked.select("listing_id", "neighborhood", "revenue", "dense_rank", pct.alias("percent_rank"))
 
 
 def price_outlier_nights(current: DataFrame, factor: float = 3.0) -> DataFrame:
@@ -222,7 +226,7 @@ def approx_price_quantiles(current: DataFrame, place: DataFrame, accuracy: int =
                     F.col("qs")[2].alias("p99")))
 
 
-# Reference SQL ---------------------------------------------------------------------
+# SQL statements of the results ------------------------------------------------------
 
 _CUR = "WITH " + q.CURRENT
 _PLACE = "WITH " + q.CURRENT + ",\n" + q.PLACE_CTES

@@ -170,7 +170,7 @@ def write_validated_calendar(calendar: DataFrame, clean_path: str, quarantine_pa
     return counts.unionByName(clean_n)
 
 
-# Reference SQL ---------------------------------------------------------------------
+# SQL statements of the results ------------------------------------------------------
 
 _RE_WS = "[\\p{Z}\\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x85]"
 

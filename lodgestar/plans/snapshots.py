@@ -103,7 +103,7 @@ def listing_calendar_coverage(calendar: DataFrame) -> DataFrame:
         .alias("missing_nights"), "snapshots")
 
 
-# Reference SQL ---------------------------------------------------------------------
+# SQL statements of the results ------------------------------------------------------
 
 FORWARD_AVAILABILITY_SQL = """
 SELECT listing_id, scraped_at,

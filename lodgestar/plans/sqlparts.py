@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL statements that state what each job returns.
+"""Shared pieces of the SQL statements that state what each job returns.
 
 The statements are plain SQL over the raw tables registered as views under their
 own names (DuckDB dialect); the tests run them and compare with the Spark jobs.

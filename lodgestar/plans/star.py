@@ -212,7 +212,7 @@ def star_schema_counts(star: StarSchema) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, raw tables as views) stating what each table holds.
+# SQL statements (DuckDB, raw tables as views) stating what each table holds.
 CLEAN_CALENDAR_SQL = "WITH " + q.CLEAN_CALENDAR + "\nSELECT * FROM clean_calendar"
 DIM_LISTING_SQL = "WITH " + ",\n".join([q.FIRST_LISTING, q.FIRST_DETAIL, q.DIM_LISTING]) + \
     "\nSELECT * FROM dim_listing"

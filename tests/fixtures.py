@@ -1,4 +1,4 @@
-"""A small hand-made refresh: four listings, five detail rows, a three-row lookup and six calendar rows."""
+"""A small refresh made up for the tests: four listings, five detail rows, a three-row lookup, six calendar rows."""
 
 from __future__ import annotations
 
@@ -16,16 +16,16 @@ LISTINGS_DDL = ("line_no bigint, id bigint, name string, host_name string, room_
 
 DETAILS = [
     # line_no, id, name, price, property_type, description, neighbourhood_cleansed, city
-    (1, 10, "Other name", "$60.00", "House", "Near the park", "Zuid", "Amsterdam"),
-    (2, 10, "Late copy", "$61.00", "Villa", "Must lose", "Osdorp", "Amsterdam"),
-    (3, 30, "Other name", "$150.00", "Loft", 'Bright, "quiet"\ntwo floors', "  CENTRUM-West ", "Amsterdam"),
-    (4, 40, "Other name", "$80.00", "Boat", "Afloat", "Atlantis", "Amsterdam"),
-    (5, 99, "Details only", "$1.00", "Tent", "Never joins", "Zuid", "Amsterdam"),
+    (1, 10, "Other name", "$60.00", "House", "Near the park", "Southgate", "Saltmere Bay"),
+    (2, 10, "Late copy", "$61.00", "Villa", "Must lose", "Westfold", "Saltmere Bay"),
+    (3, 30, "Other name", "$150.00", "Loft", 'Bright, "quiet"\ntwo floors', "  HARBOUR-West ", "Saltmere Bay"),
+    (4, 40, "Other name", "$80.00", "Boat", "Afloat", "Atlantis", "Saltmere Bay"),
+    (5, 99, "Details only", "$1.00", "Tent", "Never joins", "Southgate", "Saltmere Bay"),
 ]
 DETAILS_DDL = ("line_no bigint, id bigint, name string, price string, property_type string, description string, "
                "neighbourhood_cleansed string, city string")
 
-LOOKUP = [(1, "Centrum", "Centrum-West"), (2, "Zuid", "Zuid"), (3, "Nieuw-West", "Osdorp")]
+LOOKUP = [(1, "Harbourside", "Harbour-West"), (2, "Southgate", "Southgate"), (3, "Uplands", "Westfold")]
 LOOKUP_DDL = "line_no bigint, neighbourhood_group string, neighbourhood string"
 
 CALENDAR = [

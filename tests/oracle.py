@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference SQL statement run in DuckDB over the same Parquet tables."""
+"""Compare a Spark result with a SQL statement of the same result run in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

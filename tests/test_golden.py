@@ -26,8 +26,8 @@ def test_dim_location_first_row_per_point_wins(spark):
     star = build_star_schema(make_sources(spark))
     assert rows(star.dim_location, ["latitude", "longitude"]) == [
         (None, None, 52.35, 4.91, None),
-        ("centrum-west", "Amsterdam", 52.37, 4.89, "Centrum"),
-        ("atlantis", "Amsterdam", 52.4, 4.93, None),
+        ("harbour-west", "Saltmere Bay", 52.37, 4.89, "Harbourside"),
+        ("atlantis", "Saltmere Bay", 52.4, 4.93, None),
     ]
 
 

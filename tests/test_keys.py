@@ -27,3 +27,17 @@ def test_with_next_matches_lead_across_buckets(spark):
     w = Window.partitionBy("k").orderBy("ts")
     want = df.withColumn("next_ts", F.lead("ts").over(w)).withColumn("next_p", F.lead("p").over(w))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_rank_within_equals_window_ranks(spark):
+    from lodgestar.operators.ranking import rank_within
+    # Made-up values: ties, zeros, negatives, wide and narrow spreads, a null group.
+    df = spark.range(0, 2000).select(
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") % 3).alias("g"),
+        F.when(F.col("id") % 5 == 0, F.lit(0.0)).otherwise(((F.col("id") * 37) % 101) * 1.5 - 20.0).alias("v"),
+        F.col("id"))
+    got = rank_within(df, ["g"], "v").select("id", "rank", "dense_rank", "group_size")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense_rank"),
+                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_size"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
