@@ -37,7 +37,9 @@ def merge_history(history: DataFrame, new_details: DataFrame) -> DataFrame:
 
     Listings without new rows keep their stored intervals unchanged; for the
     others the stored interval starts are replayed with the new versions, which
-    closes the previous current interval where an attribute changed.
+    closes the previous current interval where an attribute changed. New
+    versions must be scraped after the stored ones (a later export); a version
+    older than stored history needs a rebuild with :func:`dim_listing_history`.
     """
     touched = new_details.select(F.col("id").alias("listing_id")).distinct()
     keep = history.join(touched, "listing_id", "left_anti")
