@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import time
 
 from pyspark.sql import SparkSession
 
@@ -74,14 +76,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A run-unique folder below the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), f"{name}-{os.getpid()}-{_counter()}")
+    """A run-unique folder name below the shared checkpoint folder (not created here)."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{os.getpid()}-{int(time.time() * 1000)}-{next(_RUNS)}")
 
 
-_COUNT = [0]
-
-
-def _counter() -> int:
-    _COUNT[0] += 1
-    import time
-    return int(time.time() * 1000) * 100 + _COUNT[0]
+_RUNS = itertools.count()
