@@ -498,8 +498,8 @@ def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The lookup with normalised column names."""
-    return _bb().normalize_headers_job(*_t(spark, folder, "neighbourhoods"))
+    """The detail export with normalised column names."""
+    return _bb().normalize_headers_job(*_t(spark, folder, "listings_details"))
 
 
 def filter_mismatch(spark: SparkSession, folder: str) -> DataFrame:

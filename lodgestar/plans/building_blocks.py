@@ -41,9 +41,9 @@ def drop_columns_job(listings: DataFrame) -> DataFrame:
     return drop_columns(listings, ["line_no", "license"])
 
 
-def normalize_headers_job(neighbourhoods: DataFrame) -> DataFrame:
-    """The lookup with stripped, lower-cased column names."""
-    return normalize_headers(neighbourhoods)
+def normalize_headers_job(details: DataFrame) -> DataFrame:
+    """The detail export with stripped, lower-cased column names."""
+    return normalize_headers(details)
 
 
 def filter_mismatch_job(listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ RENAME_COLUMNS_SQL = ("SELECT line_no, id AS listing_id, name AS listing_name, h
                       "neighbourhood, latitude, longitude, room_type, price, minimum_nights, number_of_reviews, "
                       "last_review, reviews_per_month, license, last_scraped FROM listings")
 DROP_COLUMNS_SQL = "SELECT * EXCLUDE (line_no, license) FROM listings"
-NORMALIZE_HEADERS_SQL = "SELECT line_no, neighbourhood_group, neighbourhood FROM neighbourhoods"
+NORMALIZE_HEADERS_SQL = "SELECT * FROM listings_details"
 FILTER_MISMATCH_SQL = "WITH " + q.FIRST_DETAIL + """
 SELECT l.id, l.name, l.room_type, d.name AS name_det, d.room_type AS room_type_det
 FROM listings l JOIN first_detail d ON l.id = d.id
