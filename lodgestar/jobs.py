@@ -108,9 +108,9 @@ def check_fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_all(spark: SparkSession, folder: str) -> DataFrame:
-    """The four check rows in order (the load gate raises on the first failure)."""
+    """The four check rows in order; raises on the first failing check (the load gate)."""
     checks, src, s = _checked(spark, folder)
-    return checks.check_all(src.listings, src.calendar, s.dim_listing, s.dim_location, s.fact_daily_revenue)
+    return checks.gated_check_all(src.listings, src.calendar, s.dim_listing, s.dim_location, s.fact_daily_revenue)
 
 
 # --- current calendar and market reports -------------------------------------------
