@@ -649,3 +649,23 @@ def join_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Fact coordinates beside the source coordinates they must equal."""
     checks, src, s = _checked(spark, folder)
     return checks.reconcile_coordinates(src.listings, s.dim_listing, s.fact_daily_revenue)
+
+
+# --- demand ----------------------------------------------------------------------------------------
+
+def booking_lead_time_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred bookings and their lead days per borough and month."""
+    from lodgestar.plans import demand
+    return demand.booking_lead_time_by_borough_month(read_table(spark, folder, "calendar"), _place(spark, folder))
+
+
+def minimum_stay_vs_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy of current nights per minimum-stay band."""
+    from lodgestar.plans import demand
+    return demand.minimum_stay_vs_occupancy(_current(spark, folder))
+
+
+def listing_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last scrape per listing and whether it has left."""
+    from lodgestar.plans import demand
+    return demand.listing_lifecycle(read_table(spark, folder, "calendar"), read_table(spark, folder, "listings"))
