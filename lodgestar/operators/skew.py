@@ -29,17 +29,21 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 def skew_safe_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                         broadcast_rows: int = BROADCAST_ROWS, share: float = HOT_SHARE,
-                        salts: int = SALTS, keep: Sequence[str] | None = None) -> DataFrame:
+                        salts: int = SALTS, keep: Sequence[str] | None = None,
+                        small_rows: int | None = None) -> DataFrame:
     """``big LEFT JOIN small ON big_key <=> small_key`` that no hot key can stall.
 
-    * ``small`` with at most ``broadcast_rows`` rows (checked by counting at
-      most that many + 1) is broadcast: no shuffle of ``big`` at all.
+    * ``small`` with at most ``broadcast_rows`` rows is broadcast: no shuffle of
+      ``big`` at all. The size is ``small_rows`` when the caller knows a bound
+      (such as the row count of the table it was built from), else counted
+      (at most ``broadcast_rows`` + 1 rows are read).
     * Otherwise the hot keys of ``big`` are found; their rows get a random salt
       in ``[0, salts)`` and their lookup rows are replicated once per salt, so
       each hot key is spread over ``salts`` tasks. Other keys join as usual.
     """
     cond_cols = keep or [c for c in small.columns if c != small_key]
-    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    size = small_rows if small_rows is not None else small.limit(broadcast_rows + 1).count()
+    if size <= broadcast_rows:
         return big.join(F.broadcast(small), big[big_key].eqNullSafe(small[small_key]), "left")
     hot = hot_keys(big, big_key, share)
     if not hot:

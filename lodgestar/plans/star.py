@@ -141,7 +141,8 @@ def listing_lookup(listings: DataFrame) -> DataFrame:
     return prices.join(keyed, prices["p_id"].eqNullSafe(keyed["k_id"]), "inner").drop("k_id")
 
 
-def attach_fact_keys(calendar: DataFrame, lookup: DataFrame, dates: DataFrame, streaming: bool = False) -> DataFrame:
+def attach_fact_keys(calendar: DataFrame, lookup: DataFrame, dates: DataFrame, streaming: bool = False,
+                     lookup_rows: int | None = None) -> DataFrame:
     """Fact rows for raw calendar rows (batch or stream) from the per-id lookup and the date dimension.
 
     In batch, the per-id lookup is broadcast when counted small; beyond that,
@@ -153,7 +154,7 @@ def attach_fact_keys(calendar: DataFrame, lookup: DataFrame, dates: DataFrame, s
     if streaming:
         with_ids = cal.join(lookup, cal["listing_id"].eqNullSafe(lookup["p_id"]), "left")
     else:
-        with_ids = skew_safe_left_join(cal, lookup, "listing_id", "p_id")
+        with_ids = skew_safe_left_join(cal, lookup, "listing_id", "p_id", small_rows=lookup_rows)
     joined = with_ids.join(d, F.col("date").eqNullSafe(d["d_date"]), "left")
     return joined.select(
         "daily_price", "occupied_flag", "default_price",
@@ -173,7 +174,9 @@ def fact_daily_revenue(calendar: DataFrame, listings: DataFrame,
     measured size is known. Orphan rows are kept with null keys.
     """
     dates = dates if dates is not None else dim_date(calendar)
-    return attach_fact_keys(calendar, listing_lookup(listings), dates)
+    # The lookup has exactly one row per listings row, so the listings count (read from Parquet
+    # metadata for a table scan) bounds it without computing it.
+    return attach_fact_keys(calendar, listing_lookup(listings), dates, lookup_rows=listings.count())
 
 
 @dataclass(frozen=True)
