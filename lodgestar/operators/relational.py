@@ -131,3 +131,12 @@ def sort_rows(df: DataFrame, columns: Sequence[str], position: str | None = None
     if position is None:
         return df.orderBy(*order)
     return df.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint")).orderBy(position)
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row global aggregate (totals, maxima) to every row of ``df``.
+
+    ``one_row`` must be an aggregate without grouping keys, so it has exactly
+    one row; it is broadcast, and no rows of ``df`` are paired with each other.
+    """
+    return df.crossJoin(F.broadcast(one_row))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgestar.operators.relational import attach_scalars
+
 # Lookups up to this many rows are broadcast (after counting at most this many + 1 rows).
 BROADCAST_ROWS = 2_000_000
 # A key holding at least this share of the large side is hot; at most 1 / share keys qualify.
@@ -22,7 +24,7 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     total = big.agg(F.count(F.lit(1)).alias("__t"))
-    rows = counts.crossJoin(total).where(F.col("__n") >= F.lit(share) * F.col("__t")).select(key) \
+    rows = attach_scalars(counts, total).where(F.col("__n") >= F.lit(share) * F.col("__t")).select(key) \
         .limit(int(1 / share) + 1).collect()
     return [r[0] for r in rows]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions import month_start
+from lodgestar.operators import attach_scalars
 from lodgestar.plans import sqlparts as q
 from lodgestar.plans.measures import ratio
 from lodgestar.plans.snapshots import BOOKED_BETWEEN_SNAPSHOTS_SQL, booked_between_snapshots
@@ -55,7 +56,7 @@ def listing_lifecycle(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         F.count_distinct("scraped_at").cast("bigint").alias("snapshots"))
     latest = calendar.agg(F.max("scraped_at").alias("__latest"))
     ids = listings.select(F.col("id").alias("listing_id")).distinct()
-    j = ids.join(snaps, "listing_id", "left").crossJoin(F.broadcast(latest))
+    j = attach_scalars(ids.join(snaps, "listing_id", "left"), latest)
     left = F.coalesce(F.col("last_scrape") < F.col("__latest") - F.expr(f"INTERVAL {GONE_AFTER_DAYS} DAYS"),
                       F.lit(True))
     return j.select("listing_id", "first_scrape", "last_scrape", F.coalesce("snapshots", F.lit(0)).cast("bigint")

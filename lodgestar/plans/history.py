@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.functions import parse_date, parse_money
-from lodgestar.operators import gapless_keys
+from lodgestar.operators import attach_scalars, gapless_keys
 from lodgestar.plans import sqlparts as q
 from lodgestar.plans.star import DIM_LISTING_COLUMNS, dim_listing, first_listing_rows
 
@@ -84,7 +84,7 @@ def merge_dim_listing(existing: DataFrame, listings: DataFrame, details: DataFra
     new = j.where(F.col("old_key").isNull()).drop("old_key")
     new = new.join(firsts, new["ListingID_BK"].eqNullSafe(firsts["f_id"]), "left").drop("f_id")
     top = existing.agg(F.coalesce(F.max("listing_id_surrogate"), F.lit(0)).alias("__max"))
-    numbered = gapless_keys(new, "line_no", "__k").crossJoin(top) \
+    numbered = attach_scalars(gapless_keys(new, "line_no", "__k"), top) \
         .withColumn("listing_id_surrogate", (F.col("__k") + F.col("__max")).cast("bigint"))
     untouched = existing.join(fresh.select("ListingID_BK"), "ListingID_BK", "left_anti")
     return (kept.select(*DIM_LISTING_COLUMNS).unionByName(numbered.select(*DIM_LISTING_COLUMNS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions import normalize_name
+from lodgestar.operators import attach_scalars
 from lodgestar.plans import sqlparts as q
 from lodgestar.plans.measures import ratio
 from lodgestar.plans.star import first_detail_rows
@@ -21,7 +22,7 @@ def listing_amenities(details: DataFrame) -> DataFrame:
 
 def _one_row_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach a one-row frame of global totals to every row (a broadcast of a single row)."""
-    return df.crossJoin(F.broadcast(totals))
+    return attach_scalars(df, totals)
 
 
 def amenity_frequency(details: DataFrame) -> DataFrame:

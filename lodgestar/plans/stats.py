@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions import month_start, parse_date
+from lodgestar.operators import attach_scalars
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% bound is five sigma.
 DISTINCT_RSD = 0.01
@@ -33,7 +34,7 @@ def heavy_hitter_listings(calendar: DataFrame, min_share: float = 0.01) -> DataF
     """
     per = calendar.groupBy("listing_id").agg(F.count(F.lit(1)).alias("row_count"))
     total = calendar.agg(F.count(F.lit(1)).alias("total"))
-    return (per.crossJoin(total).where(F.col("row_count") >= F.lit(min_share) * F.col("total"))
+    return (attach_scalars(per, total).where(F.col("row_count") >= F.lit(min_share) * F.col("total"))
             .select("listing_id", F.col("row_count").cast("bigint"),
                     (F.col("row_count") / F.col("total")).alias("share")))
 
