@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.llm import decontamination, mixing, quality_rules, sharding
@@ -14,6 +14,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_count() -> Column:
+    """Words of the text between blanks; none in a null text."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def is_contaminated() -> Column:
+    """At least one word, and at least 5% of all words, stand in the benchmark."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
 def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it is kept.
 
@@ -46,13 +56,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         is_contaminated().alias("contaminated"))
 
 
-def is_contaminated():
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
-
-
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, so that each source comes near its target."""
     rows = _table(spark, folder, "documents").select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+        "doc_id", "source", word_count().alias("size"))
     mixed = mixing.choose_copies(rows, ["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
