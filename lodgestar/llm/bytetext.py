@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -182,3 +184,11 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") \
     for batch in batches:
         for first, end, texts in Texts.from_arrow(batch.column(column)).slices():
             yield batch.slice(first, end - first), texts
+
+
+def extended(docs: DataFrame, **types: str) -> StructType:
+    """The schema of the documents with further columns."""
+    schema = StructType(list(docs.schema))
+    for name, kind in types.items():
+        schema = schema.add(name, kind)
+    return schema

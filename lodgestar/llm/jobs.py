@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import decontamination, mixing, quality_rules, sharding
+from lodgestar.llm import decontamination, language_id, mixing, quality_rules, sharding, toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -62,3 +62,26 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", word_count().alias("size"))
     mixed = mixing.choose_copies(rows, ["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _id_remainder(n: int) -> Column:
+    """Splits documents into n fixed parts by their id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model trained on two thirds of them (the rest is held out)."""
+    docs = _table(spark, folder, "documents")
+    held_out = _id_remainder(3) == 1
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model trained on labels of three quarters of the ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _id_remainder(4) == 2
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))
