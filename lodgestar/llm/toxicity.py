@@ -30,6 +30,8 @@ NGRAM_BYTES = (4, 6)
 PASSAGE_WORDS = 8
 DIMENSIONS = 8
 PICKS = 5
+CLEAN_PARTS = 6
+LEAST_GRAMS = 40  # a bag of fewer n-grams is filled up with neutral ones
 EPOCHS = 6
 BATCH = 256
 
@@ -44,9 +46,14 @@ class Grams:
 
 
 def subwords(texts: bytetext.Texts) -> Grams:
-    """Whole words and their n-grams, hashed to buckets."""
+    """Whole words and their n-grams, hashed to buckets; a word repeated inside a passage is read once."""
     words = texts.words(bytetext.ALPHANUMERIC)
     hashes = texts.hash(lower=True)
+    own = hashes.of(words.start, words.end) + words.text.astype(np.uint64)
+    new = np.ones(len(words), bool)
+    for back in range(1, PASSAGE_WORDS):
+        new[back:] &= own[back:] != own[:len(own) - back]
+    words = bytetext.Words(texts, words.start[new], words.end[new])
     word = np.full(len(texts.data), -1, np.int32)
     length = words.end - words.start
     inside = np.repeat(words.start - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
@@ -76,7 +83,7 @@ class Model:
         begin = np.maximum(np.minimum(begin, end - PASSAGE_WORDS), words.first[words.text])
         sums = np.concatenate([[0], np.cumsum(self.weight[grams.bucket], dtype=np.float64)])
         begin_gram, end_gram = grams.first[begin], grams.first[end]
-        return self.bias + (sums[end_gram] - sums[begin_gram]) / (end_gram - begin_gram), begin, end
+        return self.bias + (sums[end_gram] - sums[begin_gram]) / np.maximum(end_gram - begin_gram, LEAST_GRAMS), begin, end
 
     def score(self, texts: bytetext.Texts) -> np.ndarray:
         """Probability of toxic, from each text's most toxic passage; 0 for texts without words."""
@@ -104,10 +111,10 @@ def fit(texts: list[str], toxic: list[int], seed: int = 17) -> Model:
             filled = np.flatnonzero(grams.words.count)
             for text in filled.tolist():
                 a, b = grams.words.first[text], grams.words.first[text + 1]
-                top = a + int(odds[a:b].argmax())
                 label = y[first + text]
-                # A clean document is clean everywhere: its most suspicious passage and two others teach that.
-                for w in [top] if label else [top, *rng.integers(a, b, 2).tolist()]:
+                # A clean document is clean everywhere: the most suspicious passage of each part teaches that.
+                for part in np.array_split(np.arange(a, b), 1 if label else min(CLEAN_PARTS, b - a)):
+                    w = part[odds[part].argmax()]
                     bags.append(grams.bucket[grams.first[begin[w]]:grams.first[end[w]]])
                     labels.append(label)
         model = _train(bags, np.array(labels, int), rng)
@@ -138,13 +145,14 @@ def _train(bags: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator)
         for at in range(0, len(order), BATCH):
             rows = order[at:at + BATCH]
             n = sizes[rows]
+            full = np.maximum(n, LEAST_GRAMS)[:, None]
             grams = index[np.repeat(first[rows] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())]
-            mean = np.add.reduceat(vectors[grams], np.concatenate([[0], np.cumsum(n)[:-1]])) / n[:, None]
+            mean = np.add.reduceat(vectors[grams], np.concatenate([[0], np.cumsum(n)[:-1]])) / full
             logits = mean @ softmax + bias
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
             p[np.arange(len(rows)), labels[rows]] -= 1
-            back = np.repeat(p @ softmax.T / n[:, None], n, axis=0)
+            back = np.repeat(p @ softmax.T / full, n, axis=0)
             unique, place = np.unique(grams, return_inverse=True)
             grad = np.stack([np.bincount(place, weights=back[:, d]) for d in range(DIMENSIONS)], axis=1)
             vector_steps[unique] += (grad ** 2).mean(axis=1)
