@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import decontamination, language_id, mixing, quality_rules, sharding, toxicity
+from lodgestar.llm import decontamination, language_id, mixing, quality_rules, sharding, suffix_dedup, toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -85,3 +85,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once in the corpus."""
+    kept = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
