@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import decontamination, language_id, mixing, quality_rules, sharding, suffix_dedup, toxicity
+from lodgestar.llm import (chunk_dedup, decontamination, language_id, mixing, quality_rules, sharding, suffix_dedup,
+                           toxicity)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -91,3 +92,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur more than once in the corpus."""
     kept = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that already stand in an earlier document or place."""
+    kept = chunk_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.withColumn("text", F.col("kept").cast("string")).drop("kept")
