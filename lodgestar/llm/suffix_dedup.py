@@ -148,62 +148,60 @@ def _marked(part: pd.DataFrame, begin: np.ndarray, marks: np.ndarray, length: in
     return pd.DataFrame(rows, columns=["anchor", "digest", "first", "last"])
 
 
+RANGE_SCHEMA = "anchor bigint, digest bigint, first bigint, last bigint"
+LIST_SCHEMA = ", range bigint, hashes binary, digests binary, starts binary"
+
+
 def _sort_shard(length: int, shard_bytes: int):
-    """Repeated ranges of starts for the pieces of a shard; pieces of one anchor are sorted together."""
+    """Repeated ranges of starts for the pieces of a shard; pieces of one anchor are sorted together.
+
+    A shard of a split anchor also lists its distinct strings, for the other shards of that anchor.
+    """
     def run(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["anchor", "digest"])
         ends = shard["piece"].str.len().groupby(shard["anchor"]).sum().cumsum()
         found = []
         for _, part in shard.groupby((shard["anchor"].map(ends) // shard_bytes).to_numpy()):
-            _, begin, marks, _ = repeated_starts(part["piece"].tolist(), length)
-            found.append(_marked(part, begin, marks, length))
+            data, begin, marks, again = repeated_starts(part["piece"].tolist(), length)
+            found.append(_marked(part, begin, marks, length).assign(range=-1, hashes=b"", digests=b"", starts=b""))
+            if part["bytes"].iloc[0] > shard_bytes:
+                found.append(_distinct_strings(part, data, begin, again, length,
+                                               int(part["bytes"].iloc[0]) // shard_bytes + 1))
         return pd.concat(found)
     return run
 
 
-def _sort_split(length: int, shard_bytes: int):
-    """One of several shards of an anchor: the ranges that repeat inside it, and its distinct strings.
-
-    The strings come as sorted hashes with one start each, cut into as many ranges as the anchor has shards.
-    """
-    def run(shard: pd.DataFrame) -> pd.DataFrame:
-        data, begin, marks, again = repeated_starts(shard["piece"].tolist(), length)
-        sizes = shard["piece"].str.len().to_numpy() - length + 1
-        piece = np.repeat(np.arange(len(shard)), sizes)
-        start = np.concatenate([np.arange(n) for n in sizes])
-        place = begin[piece] + start
-        one = ~again[place]
-        piece, start, place = piece[one], start[one], place[one]
-        hashes = bytetext.Texts(data, np.array([0, len(data)])).hash().of(place, place + length)
-        by_hash = np.argsort(hashes)
-        hashes, piece, start = hashes[by_hash], piece[by_hash], start[by_hash]
-        ranges = int(shard["bytes"].iloc[0]) // shard_bytes + 1
-        limits = np.array([i * (1 << 64) // ranges for i in range(ranges)], np.uint64)
-        cuts = np.append(np.searchsorted(hashes, limits), len(hashes))
-        digests = shard["digest"].to_numpy()[piece]
-        lists = pd.DataFrame({
-            "anchor": shard["anchor"].iloc[0], "digest": 0, "first": 0, "last": 0, "range": np.arange(ranges),
-            **{name: [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-               for name, values in (("hashes", hashes), ("digests", digests), ("starts", start))}})
-        local = _marked(shard, begin, marks, length).assign(range=-1, hashes=b"", digests=b"", starts=b"")
-        return pd.concat([local, lists])[SPLIT_COLUMNS]
-    return run
-
-
-SPLIT_COLUMNS = ["anchor", "digest", "first", "last", "range", "hashes", "digests", "starts"]
-
-
-def _merge_split(lists: pd.DataFrame) -> pd.DataFrame:
+def _distinct_strings(pieces: pd.DataFrame, data: np.ndarray, begin: np.ndarray, again: np.ndarray, length: int,
+                      ranges: int) -> pd.DataFrame:
+    """Hashes of the strings in sorted order with one start each, cut into ranges of equal width."""
+    sizes = pieces["piece"].str.len().to_numpy() - length + 1
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    start = np.concatenate([np.arange(n) for n in sizes])
+    new = ~again[begin[piece] + start]
+    piece, start = piece[new], start[new]
+    place = begin[piece] + start
+    hashes = bytetext.Texts(data, np.array([0, len(data)])).hash().of(place, place + length)
+    order = np.argsort(hashes)
+    hashes, digests, start = hashes[order], pieces["digest"].to_numpy()[piece[order]], start[order]
+    limits = np.array([i * (1 << 64) // ranges for i in range(ranges)], np.uint64)
+    cuts = np.append(np.searchsorted(hashes, limits), len(hashes))
+    return pd.DataFrame({
+        "anchor": pieces["anchor"].iloc[0], "digest": 0, "first": 0, "last": 0, "range": np.arange(ranges),
+        **{name: [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+           for name, values in (("hashes", hashes), ("digests", digests), ("starts", start))}})
+
+
+def _merge_lists(lists: pd.DataFrame) -> pd.DataFrame:
     """Starts of strings that several sorted lists have, looked up by binary search."""
     hashes = [np.frombuffer(x, np.uint64) for x in lists["hashes"]]
     merged = np.sort(np.concatenate(hashes))
     found = []
     for own, digests, starts in zip(hashes, lists["digests"], lists["starts"]):
         again = np.searchsorted(merged, own, "right") - np.searchsorted(merged, own, "left") > 1
-        found.append(pd.DataFrame({"digest": np.frombuffer(digests, np.int64)[again],
-                                   "first": np.frombuffer(starts, np.int64)[again]}))
-    found = pd.concat(found)
-    return found.assign(anchor=lists["anchor"].iloc[0], last=found["first"] + 1)[SPLIT_COLUMNS[:4]]
+        first = np.frombuffer(starts, np.int64)[again]
+        found.append(pd.DataFrame({"anchor": lists["anchor"].iloc[0], "digest": np.frombuffer(digests, np.int64)[again],
+                                   "first": first, "last": first + 1}))
+    return pd.concat(found)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, seed_bytes: int = SEED_BYTES,
@@ -233,8 +231,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, seed_bytes: i
         F.sum(F.col("at.starts") + length - 1).alias("bytes")).where("all_places > 1")
     distinct = (distinct.join(anchors, "anchor")
                 .select("anchor", "digest", "places", "at.*", "variants", "bytes").checkpoint())
-    total, largest = distinct.where("variants > 1").agg(
-        F.sum(F.col("starts") + length - 1), F.max("bytes")).first()
+    total = distinct.where("variants > 1").agg(F.sum(F.col("starts") + length - 1)).first()[0] or 0
 
     piece = F.struct("anchor", "digest", "bytes", "start", F.col("starts").alias("n"))
     wanted = distinct.where("variants > 1").groupBy("_row").agg(F.collect_list(piece).alias("wanted"))
@@ -243,18 +240,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, seed_bytes: i
         w["anchor"].alias("anchor"), w["digest"].alias("digest"), w["bytes"].alias("bytes"),
         F.substring(body, (w["start"] + 1).cast("int"), (w["n"] + length - 1).cast("int")).alias("piece")))))
 
-    columns = "anchor bigint, digest bigint, first bigint, last bigint"
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, (total or 0) // shard_bytes)))
-    found = (texts.where(F.col("bytes") <= shard_bytes).groupBy(shard.alias("shard"))
-             .applyInPandas(_sort_shard(length, shard_bytes), columns))
-    if (largest or 0) > shard_bytes:
-        part = F.pmod("digest", F.floor(F.col("bytes") / shard_bytes) + 1)
-        split = (texts.where(F.col("bytes") > shard_bytes).groupBy("anchor", part.alias("part"))
-                 .applyInPandas(_sort_split(length, shard_bytes),
-                                columns + ", range bigint, hashes binary, digests binary, starts binary").checkpoint())
-        found = (found.unionByName(split.where("range < 0").select(found.columns))
-                 .unionByName(split.where("range >= 0").groupBy("anchor", "range")
-                              .applyInPandas(_merge_split, columns)))
+    split = F.col("bytes") > shard_bytes
+    sorted_ = (texts.groupBy(
+        F.when(split, F.col("anchor")).alias("own"),
+        F.when(split, F.pmod("digest", F.floor(F.col("bytes") / shard_bytes) + 1))
+        .otherwise(F.pmod(F.xxhash64("anchor"), F.lit(max(1, total // shard_bytes)))).alias("shard"))
+        .applyInPandas(_sort_shard(length, shard_bytes), RANGE_SCHEMA + LIST_SCHEMA).checkpoint())
+    merged = (sorted_.where("range >= 0").groupBy("anchor", "range").applyInPandas(_merge_lists, RANGE_SCHEMA))
+    found = sorted_.where("range < 0").select(merged.columns).unionByName(merged)
 
     ranges = (found.unionByName(distinct.where("places > 1").select(
         "anchor", "digest", F.lit(0).cast("bigint").alias("first"), F.col("starts").alias("last")))
