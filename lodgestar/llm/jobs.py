@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import (chunk_dedup, decontamination, language_id, mixing, quality_rules, sharding, suffix_dedup,
-                           toxicity)
+from lodgestar.llm import (chunk_dedup, decontamination, jaccard_join, language_id, mixing, quality_rules, sharding,
+                           suffix_dedup, toxicity)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -98,3 +98,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that already stand in an earlier document or place."""
     kept = chunk_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.withColumn("text", F.col("kept").cast("string")).drop("kept")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies every document belongs to: at least 85% of the runs of four words in common."""
+    return jaccard_join.near_copies(_table(spark, folder, "documents"), n=4, percent=85)
