@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import (chunk_dedup, decontamination, jaccard_join, language_id, mixing, quality_rules, sharding,
-                           suffix_dedup, toxicity)
+from lodgestar.llm import (chunk_dedup, decontamination, jaccard_join, language_id, language_model, mixing,
+                           quality_rules, sharding, suffix_dedup, toxicity)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -103,3 +103,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies every document belongs to: at least 85% of the runs of four words in common."""
     return jaccard_join.near_copies(_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under an n-gram model of six sevenths of them."""
+    docs = _table(spark, folder, "documents").withColumn("train", _id_remainder(7) != 2)
+    return language_model.score_documents(docs)
