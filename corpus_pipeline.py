@@ -9,10 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import decontamination, jobs, mixing, sharding
+from lodgestar.llm import decontamination, jaccard_join, jobs, language_id, mixing, sharding
 from lodgestar.session import scratch_path
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without letters and those whose language stays doubtful."""
+    found = language_id.identify(docs, language_id.train(docs))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select(docs.columns)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group that shares at least 80% of its runs of five words."""
+    first = (jaccard_join.near_copies(docs, n=5, percent=80).where("doc_id = component_id")
+             .select("doc_id").distinct())
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which at least 5% of the words stand in the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
@@ -34,6 +47,8 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("language identification", keep_known_languages),
+    ("near copies", keep_one_of_near_copies),
     ("benchmark decontamination", drop_benchmark_copies),
     ("mixing sources", mix_sources),
     ("sharding", shard),
