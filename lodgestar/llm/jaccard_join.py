@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.llm import bytetext
@@ -30,6 +30,7 @@ from lodgestar.session import checkpoint_dir, scratch_path
 
 OVERLAP = 3
 LEADERS = 8
+SPREAD = 4
 GROUP_MEMBERS = 100
 QUERIES_A_TASK = 500
 SKETCH_BITS = 18
@@ -142,47 +143,51 @@ def _sets(texts: pd.Series, n: int) -> list[np.ndarray]:
     return [keys for _, _, part in bytetext.Texts.of(texts.tolist()).slices() for keys in shingle_sets(part, n)]
 
 
-def _with_components(tokens: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Shared shingles with each class's component and its size; alone, a class is its own."""
-    if links is None:
-        return tokens.withColumns({"component": F.col("doc"), "members": F.lit(1).cast("bigint")})
-    found = connected_components(links).withColumnRenamed("node", "doc")
-    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    return (tokens.join(found.join(sizes, "component"), "doc", "left")
+def _with_components(tokens: DataFrame, links: DataFrame) -> DataFrame:
+    """Shared shingles with a label for each class and how many classes have it.
+
+    Classes with one label are in one component; a component may still have several labels. Labels start as the
+    classes themselves, and the smallest spreads over SPREAD links, which reaches nearly all of a dense family.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = both.unionByName(both.select("a", F.col("a").alias("b")).distinct()).checkpoint()
+    labels = both.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("component"))
+    for _ in range(SPREAD - 1):
+        labels = (both.join(labels.withColumnRenamed("doc", "b"), "b")
+                  .groupBy(F.col("a").alias("doc")).agg(F.min("component").alias("component")))
+    labels = labels.checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return (tokens.join(labels.join(sizes, "component"), "doc", "left")
             .withColumns({"component": F.coalesce("component", "doc"), "members": F.coalesce("members", F.lit(1))}))
 
 
-def _round_order(step: int, of: str) -> Column:
-    return F.xxhash64(F.lit(step), F.col(of))
+def _leaders(tokens: DataFrame) -> DataFrame:
+    """group and doc: up to LEADERS leading classes a rare shingle for each class that shares enough with them."""
+    leaders = (tokens.withColumn("seat", F.pmod(F.xxhash64("doc"), F.lit(LEADERS)))
+               .groupBy("token", "seat").agg(F.min("doc").alias("group")))
+    return (tokens.join(leaders, "token").where("doc != group").groupBy("group", "doc").count()
+            .where(F.col("count") >= OVERLAP).select("group", "doc"))
 
 
-def _leader_links(tokens: DataFrame, texts: DataFrame, step: int, n: int, percent: int) -> DataFrame:
-    """Compare each class with up to LEADERS leading classes that it shares rare shingles with."""
-    leaders = (tokens.withColumn("seat", F.pmod(_round_order(step, "doc"), F.lit(LEADERS)))
-               .groupBy("token", "seat").agg(F.max(F.struct("members", _round_order(-step, "doc"), "doc", "component"))
-                                             .alias("leader"))
-               .select("token", F.col("leader.doc").alias("group"), F.col("leader.component").alias("theirs")))
-    asked = (tokens.join(leaders, "token").where("component != theirs").groupBy("group", "doc").count()
-             .where(F.col("count") >= OVERLAP).select("group", "doc"))
-    asked = asked.checkpoint()
-    members = asked.select("group").distinct().withColumn("doc", F.col("group"))
-    return open_groups(asked, members, texts, n, percent)
+def _remaining_links(tokens: DataFrame, leaders: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Compare each class with the groups whose union of rare shingles shares enough with it.
 
-
-def _remaining_links(tokens: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Compare each class with the groups of other components whose union shares enough shingles with it."""
-    part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("members") / GROUP_MEMBERS))
-    tokens = tokens.withColumn("group", F.xxhash64("component", part))
-    matrix = tokens.select("token", "group", "component", "members").distinct()
-    several = matrix.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
-        .where("least != most").select("token")
-    matrix = matrix.join(several, "token").select(
-        "token", "group", F.struct("members", "component").alias("theirs"))
-    # Classes of the smaller component ask, members of the larger one are opened.
-    asked = (tokens.withColumn("own", F.struct("members", "component")).select("token", "doc", "own")
-             .join(matrix, "token").where("own < theirs").groupBy("group", "doc").count()
-             .where(F.col("count") >= OVERLAP).select("group", "doc").checkpoint())
-    members = tokens.select("group", "doc").distinct().join(asked.select("group").distinct(), "group")
+    A group holds members of one component, or lone classes that have a leader in common. Of two components, the
+    classes of the smaller one ask; so a group is opened only by classes that rank below one of its members.
+    """
+    led = leaders.groupBy("doc").agg(F.min("group").alias("leader"))
+    family = F.when(F.col("members") > 1, F.col("component")).otherwise(F.coalesce("leader", "doc"))
+    docs = tokens.select("doc", "component", "members").distinct().join(led, "doc", "left") \
+        .withColumn("family", family)
+    parts = docs.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS).alias("parts"))
+    docs = (docs.join(parts, "family")
+            .select("doc", F.xxhash64("family", F.pmod(F.xxhash64("doc"), "parts")).alias("group"),
+                    F.struct("members", "component").alias("rank")).checkpoint())
+    ranked = tokens.select("token", "doc").join(docs, "doc")
+    matrix = ranked.groupBy("token", "group").agg(F.max("rank").alias("highest"))
+    asked = (ranked.select("token", "doc", "rank").join(matrix, "token").where("rank < highest")
+             .groupBy("group", "doc").count().where(F.col("count") >= OVERLAP).select("group", "doc").checkpoint())
+    members = docs.select("group", "doc").join(asked.select("group").distinct(), "group")
     return open_groups(asked, members, texts, n, percent)
 
 
@@ -209,11 +214,10 @@ def near_copies(docs: DataFrame, n: int, percent: int) -> DataFrame:
     docs.select(F.col("_row").alias("doc"), "text").join(involved, "doc").write.parquet(path)
     texts = spark.read.parquet(path)
 
-    links = None
-    for step in (1, 2):
-        new = _leader_links(_with_components(tokens, links), texts, step, n, percent)
-        links = (new if links is None else links.unionByName(new)).checkpoint()
-    links = links.unionByName(_remaining_links(_with_components(tokens, links), texts, n, percent))
+    leaders = _leaders(tokens).checkpoint()
+    members = leaders.select("group").distinct().withColumn("doc", F.col("group"))
+    links = open_groups(leaders, members, texts, n, percent).checkpoint()
+    links = links.unionByName(_remaining_links(_with_components(tokens, links), leaders, texts, n, percent))
     found = connected_components(links).withColumnsRenamed({"node": "doc"})
     keys = ["n_shingles", "one", "two"]
     members = classes.join(found, "doc", "left").select(*keys, F.coalesce("component", "doc").alias("component"))
