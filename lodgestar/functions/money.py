@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, at least one digit, optional point with digits.
-PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?$"
+PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def strip_money(c: Column) -> Column:

@@ -20,9 +20,12 @@ def gapless_keys(df: DataFrame, order_col: str, key_name: str,
     in its own window task, and a running total of the per-range counts (one row per
     non-empty range, so about N / 65536 rows) gives each range its offset. The
     result equals a global ``row_number()`` while no task sees more than one range.
+    A null order value raises.
     """
     bucket = "__key_bucket"
-    b = df.withColumn(bucket, F.shiftright(F.col(order_col), bucket_bits))
+    missing = F.raise_error(F.lit(f"{order_col} is null: the row has no place in the order")).cast("bigint")
+    b = df.withColumn(bucket, F.when(F.col(order_col).isNull(), missing)
+                      .otherwise(F.shiftright(F.col(order_col), bucket_bits)))
     counts = b.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         bucket,

@@ -1,13 +1,7 @@
 """Clusters of listings linked through shared hosts or shared exact coordinates (connected components).
 
-Min-label propagation over the two membership relations: each round, every
-host group and every coordinate group takes the smallest label among its
-listings and hands it back to them; a listing keeps the smallest label it
-was offered. Groups are reduced with partial (map-side) aggregates, so a host
-with a large share of the listings never reaches one task whole. Rounds stop
-when no label changes; each round's labels are checkpointed to the shared
-checkpoint folder, so the lineage stays short and a lost executor recomputes
-one round only.
+Each listing is linked with the smallest listing of its host and of its exact
+point, so a host with many listings adds one link a listing, not one a pair.
 """
 
 from __future__ import annotations
@@ -15,37 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.session import checkpoint_dir
-
-MAX_ROUNDS = 100
-
-
-def _offers(members: DataFrame, keys: list[str], labels: DataFrame) -> DataFrame:
-    best = members.join(labels, "id").groupBy(*keys).agg(F.min("label").alias("label"))
-    return members.join(best, keys).select("id", "label")
+from lodgestar.operators.components import connected_components
 
 
 def host_location_components(listings: DataFrame) -> DataFrame:
     """listing_id, component_id (smallest id in the component) and component_size."""
-    spark = listings.sparkSession
-    checkpoint_dir(spark)
-    ids = listings.select("id").where(F.col("id").isNotNull())
-    by_host = listings.where(F.col("id").isNotNull() & F.col("host_id").isNotNull()) \
-        .select("id", "host_id").distinct()
-    by_point = listings.where(F.col("id").isNotNull() & F.col("latitude").isNotNull()
-                              & F.col("longitude").isNotNull()).select("id", "latitude", "longitude").distinct()
-    labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        offered = (_offers(by_host, ["host_id"], labels).unionByName(_offers(by_point, ["latitude", "longitude"], labels))
-                   .unionByName(labels))
-        new = offered.groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") < F.col("old")) \
-            .limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+    listings = listings.where("id IS NOT NULL")
+    links = None
+    for keys in (["host_id"], ["latitude", "longitude"]):
+        members = listings.select("id", *keys).dropna(subset=keys)
+        own = members.join(members.groupBy(*keys).agg(F.min("id").alias("first")), keys).select("id", "first")
+        links = own if links is None else links.unionByName(own)
+    found = connected_components(links).select(F.col("node").alias("id"), "component")
+    labels = (listings.select("id").distinct().join(found, "id", "left")
+              .select("id", F.coalesce("component", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("listing_id"),
                                               F.col("label").alias("component_id"), "component_size")

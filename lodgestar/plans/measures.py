@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,10)"  # wide enough that no price is rounded before it is summed
 
 
 def money_sum(c: Column) -> Column:

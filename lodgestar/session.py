@@ -52,15 +52,6 @@ def build_session(master: str | None = None, app_name: str = "lodgestar",
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of :data:`RECOMMENDED_CONF` to a live session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a running session
-            pass
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for lineage cuts.
 

@@ -8,6 +8,8 @@ in parallel, one file or one connection per task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,33 +39,52 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
 
 
+def _write_version(df: DataFrame, database: str, table: str) -> tuple[str, int]:
+    """Write the rows to a folder of their own below the database; return it and the rows read back."""
+    spark = df.sparkSession
+    path = f"{_database_location(spark, database)}/{table}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path, spark.read.parquet(path).count()
+
+
+def _point_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Make the table show the version in ``path``; with unchanged columns that is a single catalog change."""
+    name = f"{quote_ident(database)}.{quote_ident(table)}"
+    fields = spark.read.parquet(path).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() != fields.simpleString():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def replace_table(df: DataFrame, database: str, table: str) -> int:
     """Replace ``database.table`` with the frame's rows and columns; return the row count read back.
 
-    The table lives at a fixed folder under the database location, so a rerun
-    from a new session replaces the same folder instead of failing on it.
+    Each version has a folder of its own and the table is pointed at it once it is complete, so readers
+    and other writers never meet half-written files. Older versions stay until the warehouse's owner clears them.
     """
-    spark = df.sparkSession
-    name = f"{quote_ident(database)}.{quote_ident(table)}"
-    path = f"{_database_location(spark, database)}/{table}"
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name).count()
+    path, rows = _write_version(df, database, table)
+    _point_table(df.sparkSession, database, table, path)
+    return rows
 
 
 def publish_star_schema(spark: SparkSession, tables: dict[str, DataFrame], database: str,
                         only: tuple[str, ...] | None = None) -> DataFrame:
     """Create the database if absent and replace the star tables, dimensions first and the fact last.
 
-    ``only`` republishes a subset (in the same order). Returns one row per
-    table written: table_name and rows_written, counted from the target.
+    All new versions are written before the first table changes, so bad input leaves every old table in place.
+    ``only`` republishes a subset (in the same order). Returns one row per table written: table_name and
+    rows_written, counted from the written version.
     """
     create_database(spark, database)
-    written = []
-    for name in STAR_ORDER:
-        if name in tables and (only is None or name in only):
-            written.append((name, replace_table(tables[name], database, name)))
-    return spark.createDataFrame(written, "table_name string, rows_written bigint")
+    names = [n for n in STAR_ORDER if n in tables and (only is None or n in only)]
+    versions = {name: _write_version(tables[name], database, name) for name in names}
+    for name, (path, _) in versions.items():
+        _point_table(spark, database, name, path)
+    return spark.createDataFrame([(name, rows) for name, (_, rows) in versions.items()],
+                                 "table_name string, rows_written bigint")
 
 
 def bulk_load(df: DataFrame, database: str, table: str) -> DataFrame:
@@ -73,11 +94,22 @@ def bulk_load(df: DataFrame, database: str, table: str) -> DataFrame:
     return df.sparkSession.createDataFrame([(table, n)], "table_name string, rows_loaded bigint")
 
 
-def _plain_number(c: F.Column) -> F.Column:
+def _plain_number(name: str) -> F.Column:
     """A double as plain decimal text (no exponent) that reads back to the same value."""
-    text = F.col(c).cast("decimal(38,18)").cast("string") if isinstance(c, str) else c
-    trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
-    return F.when(F.col(c).isNull(), F.lit(None)).otherwise(trimmed)
+    text = F.col(name).cast("double").cast("string")
+    size = F.regexp_replace(text, "^-", "")
+    mantissa = F.substring_index(size, "E", 1)
+    whole = F.substring_index(mantissa, ".", 1)
+    rest = F.regexp_replace(F.substring_index(mantissa, ".", -1), "0+$", "")
+    power = F.substring_index(size, "E", -1).try_cast("int")
+    large = F.concat(whole, F.rpad(rest, F.greatest(power, F.length(rest)), F.lit("0")))
+    point = F.length(whole) + power
+    large = F.when(F.length(rest) > power, F.concat(F.substring(large, F.lit(1), point), F.lit("."),
+                                                    F.substring(large, point + 1, F.length(rest)))).otherwise(large)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, rest)
+    plain = (F.when(~F.contains(size, F.lit("E")), F.regexp_replace(size, "\\.0$", ""))
+             .when(power < 0, small).otherwise(large))
+    return F.concat(F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit("")), plain)
 
 
 def csv_export(df: DataFrame, folder: str) -> None:

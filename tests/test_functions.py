@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lodgestar.functions import (haversine_m, money_form, normalize_name, occupancy_flag, parse_date,
                                  parse_money, season, word_set)
-from lodgestar.functions.dates import date_parts
+from lodgestar.functions.dates import date_parts, valid_date_text
+from lodgestar.functions.money import is_plain_money
 
 
 def test_parse_money_strips_symbols_and_keeps_null(spark):
@@ -67,3 +68,9 @@ def test_haversine_one_degree_of_latitude(spark):
 def test_word_set_splits_on_non_letters(spark):
     df = spark.createDataFrame([("Bright, \"quiet\" flat—bright Café 2",)], "t string")
     assert sorted(df.select(word_set(F.col("t"))).first()[0]) == ["2", "bright", "café", "flat", "quiet"]
+
+
+def test_text_with_a_trailing_newline_is_not_clean(spark):
+    row = spark.createDataFrame([("2024-01-01\n", "$12.00\n")], "d string, m string").select(
+        valid_date_text(F.col("d")).alias("d"), is_plain_money(F.col("m")).alias("m")).first()
+    assert (row["d"], row["m"]) == (False, False)

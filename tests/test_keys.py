@@ -1,5 +1,6 @@
 """Gapless keys equal a global row number, also when the order values span many buckets."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,3 +42,9 @@ def test_rank_within_equals_window_ranks(spark):
     want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense_rank"),
                      F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_size"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_gapless_keys_refuse_a_null_order_value(spark):
+    df = spark.createDataFrame([(5,), (None,)], "n bigint")
+    with pytest.raises(Exception, match="no place in the order"):
+        gapless_keys(df, "n", "key").collect()
