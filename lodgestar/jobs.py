@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgestar.plans import acceptance, star
+from lodgestar.plans.refresh import stage_star_schema
+from lodgestar.session import scratch_path
 from lodgestar.sources import read_sources, read_table
 
 
-def _star(spark: SparkSession, folder: str) -> star.StarSchema:
-    return star.build_star_schema(read_sources(spark, folder, with_shapes=False))
-
-
 # --- star schema -----------------------------------------------------------------
 
 def clean_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,28 +48,29 @@ def fact_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the four star tables built from one snapshot."""
-    return star.star_schema_counts(_star(spark, folder))
+    """Row counts of the four star tables, built from one snapshot and written to the scratch folder as a set."""
+    src = read_sources(spark, folder, with_shapes=False)
+    return star.star_schema_counts(stage_star_schema(spark, src, scratch_path(spark, "star-schema")))
 
 
 # --- acceptance reports -----------------------------------------------------------
 
 def occupancy_revenue_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Occupied nights and revenue per season."""
-    s = _star(spark, folder)
-    return acceptance.occupancy_revenue_by_season(s.fact_daily_revenue, s.dim_date)
+    return acceptance.occupancy_revenue_by_season(read_table(spark, folder, "calendar"),
+                                                  read_table(spark, folder, "listings"))
 
 
 def occupancy_revenue_by_borough_season(spark: SparkSession, folder: str) -> DataFrame:
     """Occupied nights and revenue per borough and season (the flagship report)."""
-    s = _star(spark, folder)
-    return acceptance.occupancy_revenue_by_borough_season(s.fact_daily_revenue, s.dim_date, s.dim_location)
+    return acceptance.occupancy_revenue_by_borough_season(
+        read_table(spark, folder, "calendar"), read_table(spark, folder, "listings"), dim_location(spark, folder))
 
 
 def season_pivot_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Borough-by-season revenue matrix."""
-    s = _star(spark, folder)
-    return acceptance.season_pivot_by_borough(s.fact_daily_revenue, s.dim_date, s.dim_location)
+    return acceptance.season_pivot_by_borough(
+        read_table(spark, folder, "calendar"), read_table(spark, folder, "listings"), dim_location(spark, folder))
 
 
 # --- reconciliation checks -------------------------------------------------------
@@ -277,8 +276,9 @@ def money_text_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined calendar rows with their reason."""
-    return _q().validate_calendar(read_table(spark, folder, "calendar"))[1]
+    """Quarantined calendar rows with their reason, read from the validated calendar in the scratch folder."""
+    return _q().write_validated_calendar(read_table(spark, folder, "calendar"),
+                                         scratch_path(spark, "validated-calendar"))[1]
 
 
 # --- snapshot comparisons ------------------------------------------------------------
@@ -369,7 +369,8 @@ def bulk_load(spark: SparkSession, folder: str, database: str, table: str = "fac
 def publish_star_schema(spark: SparkSession, folder: str, database: str) -> DataFrame:
     """Build the star tables and replace them in ``database``; rows written per table."""
     from lodgestar.sinks import publish_star_schema as publish
-    return publish(spark, _star(spark, folder).tables(), database)
+    src = read_sources(spark, folder, with_shapes=False)
+    return publish(spark, stage_star_schema(spark, src, scratch_path(spark, "publish-staging")).tables(), database)
 
 
 def run_etl(spark: SparkSession, paths: dict[str, str], database: str) -> DataFrame:
@@ -669,3 +670,49 @@ def listing_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """First and last scrape per listing and whether it has left."""
     from lodgestar.plans import demand
     return demand.listing_lifecycle(read_table(spark, folder, "calendar"), read_table(spark, folder, "listings"))
+
+
+def booking_pace_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """How full each borough's months were at each number of weeks ahead."""
+    from lodgestar.plans import trends
+    return trends.booking_pace_by_borough(read_table(spark, folder, "calendar"), _place(spark, folder))
+
+
+def same_listing_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index per borough over the same listings."""
+    from lodgestar.plans import trends
+    return trends.same_listing_price_index(_current(spark, folder), _place(spark, folder))
+
+
+def cancellation_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights of watched listings that were taken and became free again."""
+    from lodgestar.plans import watch
+    return watch.cancellation_signals(read_table(spark, folder, "calendar_watch"))
+
+
+def host_pricing_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes of watched listings after unbooked nights."""
+    from lodgestar.plans import watch
+    return watch.host_pricing_response(read_table(spark, folder, "calendar_watch"),
+                                       read_table(spark, folder, "listings"))
+
+
+# --- stays -----------------------------------------------------------------------------------------
+
+def unsellable_gap_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps between bookings that are shorter than the minimum stay."""
+    from lodgestar.plans import stays
+    return stays.unsellable_gap_nights(_current(spark, folder))
+
+
+def weekly_stay_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers and totals of seven-night stays per neighbourhood and arrival day."""
+    from lodgestar.plans import current, stays
+    nights = current.upsert_calendar_latest(read_table(spark, folder, "calendar"), "maximum_nights")
+    return stays.weekly_stay_offers(nights, _place(spark, folder))
+
+
+def registration_night_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupied nights per registered home and year."""
+    from lodgestar.plans import stays
+    return stays.registration_night_use(_current(spark, folder), read_table(spark, folder, "listings"))

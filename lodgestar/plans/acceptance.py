@@ -1,10 +1,9 @@
-"""Acceptance reports over the published star tables.
+"""Occupied nights and revenue by season and borough, as the star schema's fact gives them.
 
 Revenue is money summed exactly in cents (decimal) and reported as double.
-Each report first joins the fact to the bounded date dimension and aggregates
-map-side down to at most one row per (coordinate pair, season) before any
-shuffle join, so the large fact never travels whole and a hot listing
-collapses to a handful of partial rows.
+The calendar is read once and summed per (listing, season) before it meets any
+other table, so a hot listing shrinks to a few rows ahead of the shuffle. As in
+the fact, a listing id with several listings rows counts once for each.
 """
 
 from __future__ import annotations
@@ -12,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgestar.functions import season
 from lodgestar.plans import sqlparts as q
+from lodgestar.plans.star import clean_calendar, listing_location_map
 
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
@@ -27,48 +28,46 @@ def cents_to_double(total: Column) -> Column:
     return F.coalesce(total, F.lit(0).cast("decimal(18,2)")).cast("double")
 
 
-def _season_by_point(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    dates = dim_date.select("date_id", "season")
-    return (fact.join(dates, fact["date_id"].eqNullSafe(dates["date_id"]), "left")
-            .groupBy("latitude", "longitude", "season")
-            .agg(F.sum("occupied_flag").cast("bigint").alias("occ"),
-                 F.sum(occupied_cents(F.col("daily_price"), F.col("occupied_flag"))).alias("cents")))
+def _season_by_listing(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """listing_id, season, occupied nights and cents."""
+    nights = clean_calendar(calendar)
+    per_listing = (nights.groupBy("listing_id", season(F.month("date")).alias("season"))
+                   .agg(F.sum("occupied_flag").alias("occ"),
+                        F.sum(occupied_cents(F.col("daily_price"), F.col("occupied_flag"))).alias("cents")))
+    rows = listings.groupBy(F.col("id").alias("l_id")).agg(F.count(F.lit(1)).alias("rows"))
+    times = F.coalesce("rows", F.lit(1))
+    return (per_listing.join(rows, F.col("listing_id").eqNullSafe(F.col("l_id")), "left")
+            .select("listing_id", "season", (F.col("occ") * times).alias("occ"),
+                    (F.col("cents") * times.cast("decimal(10,0)")).cast("decimal(38,2)").alias("cents")))
 
 
-def occupancy_revenue_by_season(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Occupied nights and revenue per season over every fact row."""
-    dates = dim_date.select("date_id", "season")
-    per_day = fact.groupBy("date_id").agg(
-        F.sum("occupied_flag").cast("bigint").alias("occ"),
-        F.sum(occupied_cents(F.col("daily_price"), F.col("occupied_flag"))).alias("cents"))
-    return (per_day.join(dates, per_day["date_id"].eqNullSafe(dates["date_id"]), "left")
-            .groupBy(F.coalesce(F.col("season"), F.lit("Fall")).alias("season"))
-            .agg(F.sum("occ").cast("bigint").alias("occupied_nights"),
-                 cents_to_double(F.sum("cents")).alias("revenue")))
+def occupancy_revenue_by_season(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Occupied nights and revenue per season over every calendar row."""
+    return (_season_by_listing(calendar, listings).groupBy("season")
+            .agg(F.sum("occ").alias("occupied_nights"), cents_to_double(F.sum("cents")).alias("revenue")))
 
 
-def occupancy_revenue_by_borough_season(fact: DataFrame, dim_date: DataFrame,
-                                        dim_location: DataFrame) -> DataFrame:
-    """Occupied nights and revenue per (borough, season); fact rows reach a borough by coordinates."""
-    by_point = _season_by_point(fact, dim_date)
-    loc = dim_location.select(F.col("latitude").alias("l_lat"), F.col("longitude").alias("l_lon"), "borough")
-    joined = by_point.join(loc, by_point["latitude"].eqNullSafe(loc["l_lat"])
-                           & by_point["longitude"].eqNullSafe(loc["l_lon"]), "left")
-    return (joined.groupBy("borough", F.coalesce(F.col("season"), F.lit("Fall")).alias("season"))
-            .agg(F.sum("occ").cast("bigint").alias("occupied_nights"),
-                 cents_to_double(F.sum("cents")).alias("revenue")))
+def _season_by_borough(calendar: DataFrame, listings: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """The sums per listing and season with the borough at the listing's coordinates, null matching null."""
+    points = listing_location_map(listings).select(F.col("listing_id").alias("m_id"), "latitude", "longitude")
+    boroughs = dim_location.select(F.col("latitude").alias("l_lat"), F.col("longitude").alias("l_lon"), "borough")
+    return (_season_by_listing(calendar, listings)
+            .join(points, F.col("listing_id").eqNullSafe(F.col("m_id")), "left")
+            .join(boroughs, F.col("latitude").eqNullSafe(F.col("l_lat"))
+                  & F.col("longitude").eqNullSafe(F.col("l_lon")), "left"))
 
 
-def season_pivot_by_borough(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
+def occupancy_revenue_by_borough_season(calendar: DataFrame, listings: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Occupied nights and revenue per (borough, season)."""
+    return (_season_by_borough(calendar, listings, dim_location).groupBy("borough", "season")
+            .agg(F.sum("occ").alias("occupied_nights"), cents_to_double(F.sum("cents")).alias("revenue")))
+
+
+def season_pivot_by_borough(calendar: DataFrame, listings: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One row per borough with a revenue column per season and their total."""
-    by_point = _season_by_point(fact, dim_date)
-    loc = dim_location.select(F.col("latitude").alias("l_lat"), F.col("longitude").alias("l_lon"), "borough")
-    joined = by_point.join(loc, by_point["latitude"].eqNullSafe(loc["l_lat"])
-                           & by_point["longitude"].eqNullSafe(loc["l_lon"]), "left")
-    season = F.coalesce(F.col("season"), F.lit("Fall"))
-    cols = [cents_to_double(F.sum(F.when(season == s, F.col("cents")))).alias(s.lower()) for s in SEASONS]
-    cols.append(cents_to_double(F.sum("cents")).alias("total"))
-    return joined.groupBy("borough").agg(*cols)
+    cols = [cents_to_double(F.sum(F.when(F.col("season") == s, F.col("cents")))).alias(s.lower()) for s in SEASONS]
+    return (_season_by_borough(calendar, listings, dim_location).groupBy("borough")
+            .agg(*cols, cents_to_double(F.sum("cents")).alias("total")))
 
 
 _STAR = "WITH " + q.STAR_CTES

@@ -19,15 +19,15 @@ CURRENT_COLUMNS = ["listing_id", "date", "available", "occupied_flag", "night_pr
 KEY = ["listing_id", "date"]
 
 
-def calendar_nights(calendar: DataFrame) -> DataFrame:
-    """Calendar rows with a date, in the current-calendar shape (parsed date and price, flag)."""
+def calendar_nights(calendar: DataFrame, *more: str) -> DataFrame:
+    """Calendar rows with a date, in the current-calendar shape (parsed date and price, flag), and ``more`` columns."""
     return calendar.where(F.col("date").isNotNull()).select(
         "listing_id",
         parse_date(F.col("date")).alias("date"),
         "available",
         occupancy_flag(F.col("available")).alias("occupied_flag"),
         parse_money(F.col("price")).alias("night_price"),
-        "minimum_nights", "scraped_at",
+        "minimum_nights", "scraped_at", *more,
     )
 
 
@@ -39,15 +39,15 @@ def latest_per_night(nights: DataFrame) -> DataFrame:
     map-side before the shuffle, so a listing scraped thousands of times sends
     at most one row per night per task.
     """
-    values = [c for c in CURRENT_COLUMNS if c not in KEY and c != "scraped_at"]
+    values = [c for c in nights.columns if c not in KEY and c != "scraped_at"]
     latest = nights.groupBy(*KEY).agg(F.max(F.struct("scraped_at", *values)).alias("__v"))
     return latest.select(*KEY, *[F.col(f"__v.{c}").alias(c) for c in ["scraped_at", *values]]) \
-        .select(*CURRENT_COLUMNS)
+        .select(*nights.columns)
 
 
-def upsert_calendar_latest(calendar: DataFrame) -> DataFrame:
-    """The current calendar from a full calendar."""
-    return latest_per_night(calendar_nights(calendar))
+def upsert_calendar_latest(calendar: DataFrame, *more: str) -> DataFrame:
+    """The current calendar from a full calendar, with ``more`` of its columns."""
+    return latest_per_night(calendar_nights(calendar, *more))
 
 
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:

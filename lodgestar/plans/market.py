@@ -15,7 +15,7 @@ from lodgestar.operators import dedup_keep_first
 from lodgestar.operators.ranking import rank_within
 from lodgestar.plans import sqlparts as q
 from lodgestar.plans.measures import MONEY, exact_mean, money_sum, money_total, ratio
-from lodgestar.plans.star import dim_location, first_detail_rows, listing_location_map
+from lodgestar.plans.star import dim_location, first_detail_rows, first_listing_rows, listing_location_map
 
 
 def listing_place(listings: DataFrame, details: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def average_daily_rate_by_room_type(current: DataFrame, listings: DataFrame) ->
     sold = current.where((F.col("occupied_flag") == 1) & F.col("night_price").isNotNull())
     per = (sold.withColumn("month", month_start(F.col("date"))).groupBy("listing_id", "month")
            .agg(F.count(F.lit(1)).alias("n"), money_sum(F.col("night_price")).alias("s")))
-    rooms = listings.select(F.col("id").alias("r_id"), "room_type")
+    rooms = first_listing_rows(listings).select(F.col("id").alias("r_id"), "room_type")
     j = per.join(rooms, per["listing_id"].eqNullSafe(rooms["r_id"]), "left")
     return (j.groupBy("room_type", "month")
             .agg(F.sum("n").cast("bigint").alias("occupied_priced_nights"), F.sum("s").alias("s"))
@@ -158,8 +158,8 @@ def price_vs_default_gap(current: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listing: default price, priced nights, their mean and the ratio to the default."""
     per = current.where(F.col("night_price").isNotNull()).groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("nights"), money_sum(F.col("night_price")).alias("s"))
-    dp = listings.where(F.col("price").isNotNull()).select(F.col("id").alias("d_id"),
-                                                           F.col("price").alias("default_price"))
+    dp = first_listing_rows(listings.where(F.col("price").isNotNull())) \
+        .select(F.col("id").alias("d_id"), F.col("price").alias("default_price"))
     j = dp.join(per, dp["d_id"] == per["listing_id"], "inner")
     avg = F.col("s").cast("double") / F.col("nights")
     return j.select("listing_id", "default_price", F.col("nights").cast("bigint"), avg.alias("avg_night_price"),
@@ -247,10 +247,10 @@ SELECT p.neighborhood, {_MONTH} AS month, count(DISTINCT c.listing_id) AS listin
 FROM current_calendar c LEFT JOIN listing_place p ON c.listing_id IS NOT DISTINCT FROM p.listing_id
 GROUP BY 1, 2"""
 
-AVERAGE_DAILY_RATE_BY_ROOM_TYPE_SQL = _CUR + f"""
+AVERAGE_DAILY_RATE_BY_ROOM_TYPE_SQL = _CUR + ",\n" + q.FIRST_LISTING + f"""
 SELECT l.room_type, {_MONTH} AS month, count(*) AS occupied_priced_nights,
        CAST(sum(CAST(c.night_price AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS adr
-FROM current_calendar c LEFT JOIN listings l ON c.listing_id IS NOT DISTINCT FROM l.id
+FROM current_calendar c LEFT JOIN first_listing l ON c.listing_id IS NOT DISTINCT FROM l.id
 WHERE c.occupied_flag = 1 AND c.night_price IS NOT NULL
 GROUP BY 1, 2"""
 
@@ -317,8 +317,9 @@ SELECT l.id AS listing_id, l.price AS default_price, count(*) AS nights,
        CAST(sum(CAST(c.night_price AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_night_price,
        CASE WHEN l.price <> 0 THEN (CAST(sum(CAST(c.night_price AS DECIMAL(18,2))) AS DOUBLE) / count(*)) / l.price END
          AS gap_ratio
-FROM listings l JOIN current_calendar c ON c.listing_id = l.id
-WHERE l.price IS NOT NULL AND c.night_price IS NOT NULL
+FROM (SELECT id, arg_min(price, line_no) AS price FROM listings WHERE price IS NOT NULL GROUP BY id) l
+JOIN current_calendar c ON c.listing_id = l.id
+WHERE c.night_price IS NOT NULL
 GROUP BY l.id, l.price"""
 
 LISTING_RANK_IN_NEIGHBOURHOOD_SQL = _PLACE + _LISTING_REVENUE + """

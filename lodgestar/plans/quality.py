@@ -57,10 +57,9 @@ def superseded_calendar_rows(calendar: DataFrame) -> DataFrame:
     """Per listing: rows replaced by a later snapshot of the same night, and the nights affected."""
     snaps = (calendar.where(F.col("date").isNotNull())
              .groupBy("listing_id", "date", "scraped_at").agg(F.count(F.lit(1)).alias("n")))
-    latest = snaps.groupBy("listing_id", "date").agg(F.max("scraped_at").alias("latest"))
-    j = snaps.join(latest, ["listing_id", "date"]).where(F.col("scraped_at") < F.col("latest"))
-    return j.groupBy("listing_id").agg(F.sum("n").cast("bigint").alias("superseded_rows"),
-                                       F.count_distinct("date").cast("bigint").alias("nights_affected"))
+    nights = snaps.groupBy("listing_id", "date").agg((F.sum("n") - F.max_by("n", "scraped_at")).alias("replaced"))
+    return (nights.where("replaced > 0").groupBy("listing_id")
+            .agg(F.sum("replaced").alias("superseded_rows"), F.count(F.lit(1)).alias("nights_affected")))
 
 
 def orphan_calendar_rows(calendar: DataFrame, listings: DataFrame) -> DataFrame:
@@ -144,30 +143,20 @@ def calendar_reject_reason(calendar: DataFrame) -> DataFrame:
     return calendar.withColumn("reason", F.when(bad_date, "bad_date").when(bad_price, "bad_price"))
 
 
-def validate_calendar(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the calendar into clean rows (unchanged) and quarantined rows with a reason."""
-    tagged = calendar_reject_reason(calendar)
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull()).select("listing_id", "date", "price", "scraped_at", "reason")
-    return clean, bad
+def write_validated_calendar(calendar: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the calendar to the new folder ``path``, parted into clean rows and rows per reason.
 
-
-def write_validated_calendar(calendar: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean and quarantined rows as Parquet tables; return the row count per reason.
-
-    The calendar is tagged once and written once, partitioned by reason into a
-    staging layout, so the source is read a single time.
+    The calendar is read and written once. Returns the clean rows, the
+    quarantined rows with their reason, and the row count per reason, all read
+    from what was written.
     """
-    tagged = calendar_reject_reason(calendar)
-    clean, bad = tagged.where(F.col("reason").isNull()).drop("reason"), \
-        tagged.where(F.col("reason").isNotNull()).select("listing_id", "date", "price", "scraped_at", "reason")
-    clean.write.mode("overwrite").parquet(clean_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    spark = calendar.sparkSession
-    counts = spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    clean_n = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).cast("bigint").alias("rows")) \
-        .select(F.lit("clean").alias("reason"), "rows")
-    return counts.unionByName(clean_n)
+    reason = F.coalesce("reason", F.lit("clean"))
+    calendar_reject_reason(calendar).withColumn("reason", reason).write.partitionBy("reason").parquet(path)
+    schema = T.StructType([*calendar.schema.fields, T.StructField("reason", T.StringType())])
+    written = calendar.sparkSession.read.schema(schema).parquet(path)
+    clean = written.where("reason = 'clean'").drop("reason")
+    bad = written.where("reason != 'clean'").select("listing_id", "date", "price", "scraped_at", "reason")
+    return clean, bad, written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # SQL statements of the results ------------------------------------------------------

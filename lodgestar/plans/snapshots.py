@@ -1,9 +1,8 @@
 """Questions answered by comparing snapshots of the same listing.
 
-Repeated rows are collapsed map-side first (equal listing, night and scrape
-time are copies), and consecutive snapshots are paired with
-:func:`lodgestar.operators.sequence.with_next`, which never gathers a listing's
-whole history in one task.
+Each night of a listing is followed through its snapshots in one window, so the
+calendar is shuffled once. Repeated rows are harmless there: copies show no
+change, and only the last of them is followed by a later snapshot.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.functions import parse_date, parse_money
-from lodgestar.operators.sequence import with_next
 from lodgestar.plans import sqlparts as q
 
 HORIZONS = (30, 60, 90, 365)
@@ -28,41 +26,39 @@ def forward_availability(calendar: DataFrame) -> DataFrame:
     return nights.groupBy("listing_id", "scraped_at").agg(*aggs)
 
 
-def _snapshot_nights(calendar: DataFrame) -> DataFrame:
-    """Distinct (listing, night, scrape) rows with availability and parsed price; null dates dropped."""
-    return (calendar.where(F.col("date").isNotNull())
-            .groupBy("listing_id", "date", "scraped_at")
-            .agg(F.first("available").alias("available"), F.first("price").alias("price")))
+def consecutive_snapshots(rows: DataFrame) -> DataFrame:
+    """listing_id, scraped_at and next_scraped_at for each snapshot of a listing that another one follows."""
+    by_time = Window.partitionBy("listing_id").orderBy("scraped_at")
+    return (rows.select("listing_id", "scraped_at").distinct()
+            .withColumn("next_scraped_at", F.lead("scraped_at").over(by_time))
+            .where(F.col("next_scraped_at").isNotNull()))
 
 
 def booked_between_snapshots(calendar: DataFrame) -> DataFrame:
     """Nights free in a snapshot and taken in the listing's next snapshot, with the lead time in days."""
-    rows = _snapshot_nights(calendar)
-    snaps = rows.select("listing_id", "scraped_at").distinct()
-    pairs = with_next(snaps, ["listing_id"], "scraped_at")
-    free = rows.where(F.col("available") == "t").join(pairs, ["listing_id", "scraped_at"]) \
-        .where(F.col("next_scraped_at").isNotNull())
-    taken = rows.where(F.col("available") == "f").select(
-        "listing_id", "date", F.col("scraped_at").alias("next_scraped_at"))
-    j = free.join(taken, ["listing_id", "date", "next_scraped_at"])
+    rows = calendar.where(F.col("date").isNotNull()).select("listing_id", "date", "scraped_at", "available")
+    night_seen = Window.partitionBy("listing_id", "date").orderBy("scraped_at")
+    turned = rows.select("*", F.lead("scraped_at").over(night_seen).alias("next_scraped_at"),
+                         F.lead("available").over(night_seen).alias("next_available")) \
+        .where("available = 't' AND next_available = 'f'")
     night = parse_date(F.col("date"))
-    return j.select("listing_id", night.alias("date"), F.col("scraped_at").alias("previous_scrape"),
+    return (turned.join(consecutive_snapshots(rows), ["listing_id", "scraped_at", "next_scraped_at"])
+            .select("listing_id", night.alias("date"), F.col("scraped_at").alias("previous_scrape"),
                     F.col("next_scraped_at").alias("booked_by"),
-                    F.datediff(night, F.to_date(F.col("next_scraped_at"))).cast("int").alias("lead_days"))
+                    F.datediff(night, F.to_date("next_scraped_at")).cast("int").alias("lead_days")))
 
 
 def price_changes_between_snapshots(calendar: DataFrame) -> DataFrame:
     """Night price changes between consecutive snapshots of the same listing and night."""
-    rows = _snapshot_nights(calendar).withColumn("night_price", parse_money(F.col("price")))
-    seq = with_next(rows.select("listing_id", "date", "scraped_at", "night_price"),
-                    ["listing_id", "date"], "scraped_at", ["night_price"])
-    changed = seq.where(F.col("next_scraped_at").isNotNull()
-                        & ~F.col("night_price").eqNullSafe(F.col("next_night_price")))
-    old, new = F.col("night_price"), F.col("next_night_price")
-    return changed.select(
-        "listing_id", parse_date(F.col("date")).alias("date"), F.col("next_scraped_at").alias("changed_at"),
-        old.alias("old_price"), new.alias("new_price"),
-        F.when(old != 0, (new - old) / old * 100).alias("change_pct"))
+    night_seen = Window.partitionBy("listing_id", "date").orderBy("scraped_at")
+    old, new = F.col("old_price"), F.col("new_price")
+    return (calendar.where(F.col("date").isNotNull())
+            .select("listing_id", "date", "scraped_at", parse_money(F.col("price")).alias("old_price"))
+            .select("listing_id", "date", F.lead("scraped_at").over(night_seen).alias("changed_at"), "old_price",
+                    F.lead("old_price").over(night_seen).alias("new_price"))
+            .where(F.col("changed_at").isNotNull() & ~old.eqNullSafe(new))
+            .select("listing_id", parse_date(F.col("date")).alias("date"), "changed_at", "old_price", "new_price",
+                    F.when(old != 0, (new - old) / old * 100).alias("change_pct")))
 
 
 def occupied_runs(current: DataFrame) -> DataFrame:

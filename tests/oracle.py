@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("listings", "listings_details", "calendar", "neighbourhoods", "neighbourhood_shapes")
+TABLES = ("listings", "listings_details", "calendar", "neighbourhoods", "neighbourhood_shapes", "calendar_watch")
 
 
 def _norm(v):

@@ -66,3 +66,26 @@ def test_salted_join_equals_the_plain_join(spark):
                    .select("k", "v", "sk", "name").collect())
     salted = skew_safe_left_join(big, small, "k", "sk", broadcast_rows=0, share=0.1, salts=8)
     assert sorted(tuple(r) for r in salted.select("k", "v", "sk", "name").collect()) == plain
+
+
+@pytest.mark.parametrize("name", ["occupancy_revenue_by_season", "occupancy_revenue_by_borough_season",
+                                  "season_pivot_by_borough", "price_changes_between_snapshots",
+                                  "superseded_calendar_rows"])
+def test_calendar_is_scanned_once(spark, small, name):
+    plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("scraped_at" in line or "available" in line for line in plan.splitlines() if "Relation" in line) == 1
+
+
+def test_validated_calendar_is_written_as_clean_and_quarantined_rows(spark, tmp_path):
+    from lodgestar.plans.quality import CALENDAR_COLUMNS, write_validated_calendar
+    when = dt.datetime(2025, 1, 1)
+    # Made-up rows: one clean, repeated; one bad date; one bad price.
+    rows = [(1, "2025-01-01", "t", "$5.00", None, 1, 9, when)] * 2 + [
+        (1, "2025-02-30", "t", "$5.00", None, 1, 9, when), (2, None, "t", "five", None, 1, 9, when)]
+    calendar = spark.createDataFrame(rows, "listing_id bigint, date string, available string, price string, "
+                                     "adjusted_price string, minimum_nights int, maximum_nights int, "
+                                     "scraped_at timestamp_ntz")
+    clean, bad, counts = write_validated_calendar(calendar, str(tmp_path / "validated"))
+    assert clean.columns == CALENDAR_COLUMNS and [tuple(r) for r in clean.collect()] == rows[:2]
+    assert sorted((r["listing_id"], r["reason"]) for r in bad.collect()) == [(1, "bad_date"), (2, "bad_price")]
+    assert {r["reason"]: r["rows"] for r in counts.collect()} == {"clean": 2, "bad_date": 1, "bad_price": 1}
