@@ -252,7 +252,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, seed_bytes: i
     ranges = (found.unionByName(distinct.where("places > 1").select(
         "anchor", "digest", F.lit(0).cast("bigint").alias("first"), F.col("starts").alias("last")))
         .groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    spans = (pieces.join(ranges, ["anchor", "digest"]).select("_row", "start", F.inline("ranges"))
+    # One key of its own shuffles both sides for this join, so Spark can split the places of a very common piece.
+    key = F.struct("anchor", "digest").alias("key")
+    spans = (pieces.select("_row", "start", key).join(ranges.select("ranges", key), "key")
+             .select("_row", "start", F.inline("ranges"))
              .groupBy("_row").agg(F.collect_list((F.col("start") + F.col("first"))).alias("begins"),
                                   F.collect_list(F.col("start") + F.col("last") + length - 1).alias("ends")))
     return cut_spans(docs.join(spans, "_row", "left").drop("_row"))
