@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.llm import bytetext
@@ -143,6 +143,11 @@ def _sets(texts: pd.Series, n: int) -> list[np.ndarray]:
     return [keys for _, _, part in bytetext.Texts.of(texts.tolist()).slices() for keys in shingle_sets(part, n)]
 
 
+def _similar_sizes(one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough to link."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
 def _with_components(tokens: DataFrame, links: DataFrame) -> DataFrame:
     """Shared shingles with a label for each class and how many classes have it.
 
@@ -161,12 +166,17 @@ def _with_components(tokens: DataFrame, links: DataFrame) -> DataFrame:
             .withColumns({"component": F.coalesce("component", "doc"), "members": F.coalesce("members", F.lit(1))}))
 
 
-def _leaders(tokens: DataFrame) -> DataFrame:
-    """group and doc: up to LEADERS leading classes a rare shingle for each class that shares enough with them."""
+def _leaders(tokens: DataFrame, percent: int) -> DataFrame:
+    """group and doc: up to LEADERS leading classes a rare shingle for each class that shares enough with them.
+
+    ``comparable`` is false where the sizes of the two sets rule out a link.
+    """
     leaders = (tokens.withColumn("seat", F.pmod(F.xxhash64("doc"), F.lit(LEADERS)))
-               .groupBy("token", "seat").agg(F.min("doc").alias("group")))
-    return (tokens.join(leaders, "token").where("doc != group").groupBy("group", "doc").count()
-            .where(F.col("count") >= OVERLAP).select("group", "doc"))
+               .groupBy("token", "seat").agg(F.min("doc").alias("group"), F.min_by("size", "doc").alias("group_size")))
+    return (tokens.join(leaders, "token").where("doc != group").groupBy("group", "doc")
+            .agg(F.count(F.lit(1)).alias("count"),
+                 F.max(_similar_sizes("size", "group_size", percent)).alias("comparable"))
+            .where(F.col("count") >= OVERLAP).select("group", "doc", "comparable"))
 
 
 def _remaining_links(tokens: DataFrame, leaders: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -183,9 +193,11 @@ def _remaining_links(tokens: DataFrame, leaders: DataFrame, texts: DataFrame, n:
     docs = (docs.join(parts, "family")
             .select("doc", F.xxhash64("family", F.pmod(F.xxhash64("doc"), "parts")).alias("group"),
                     F.struct("members", "component").alias("rank")).checkpoint())
-    ranked = tokens.select("token", "doc").join(docs, "doc")
-    matrix = ranked.groupBy("token", "group").agg(F.max("rank").alias("highest"))
-    asked = (ranked.select("token", "doc", "rank").join(matrix, "token").where("rank < highest")
+    ranked = tokens.select("token", "doc", "size").join(docs, "doc")
+    matrix = ranked.groupBy("token", "group").agg(
+        F.max("rank").alias("highest"), F.min("size").alias("least"), F.max("size").alias("most"))
+    fits = (100 * F.col("size") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("size"))
+    asked = (ranked.select("token", "doc", "rank", "size").join(matrix, "token").where("rank < highest").where(fits)
              .groupBy("group", "doc").count().where(F.col("count") >= OVERLAP).select("group", "doc").checkpoint())
     members = docs.select("group", "doc").join(asked.select("group").distinct(), "group")
     return open_groups(asked, members, texts, n, percent)
@@ -206,7 +218,7 @@ def near_copies(docs: DataFrame, n: int, percent: int) -> DataFrame:
     summary = summarise(docs, n, percent).checkpoint()
     classes = (summary.where("n_shingles > 0").groupBy("n_shingles", "one", "two")
                .agg(F.min("_row").alias("doc"), F.first("rare").alias("rare")))
-    tokens = classes.select("doc", F.explode("rare").alias("token"))
+    tokens = classes.select("doc", F.col("n_shingles").alias("size"), F.explode("rare").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1").select("token")
     tokens = tokens.join(shared, "token").checkpoint()
     path = scratch_path(spark, "near-copies")
@@ -214,9 +226,10 @@ def near_copies(docs: DataFrame, n: int, percent: int) -> DataFrame:
     docs.select(F.col("_row").alias("doc"), "text").join(involved, "doc").write.parquet(path)
     texts = spark.read.parquet(path)
 
-    leaders = _leaders(tokens).checkpoint()
-    members = leaders.select("group").distinct().withColumn("doc", F.col("group"))
-    links = open_groups(leaders, members, texts, n, percent).checkpoint()
+    leaders = _leaders(tokens, percent).checkpoint()
+    asked = leaders.where("comparable").select("group", "doc")
+    members = asked.select("group").distinct().withColumn("doc", F.col("group"))
+    links = open_groups(asked, members, texts, n, percent).checkpoint()
     links = links.unionByName(_remaining_links(_with_components(tokens, links), leaders, texts, n, percent))
     found = connected_components(links).withColumnsRenamed({"node": "doc"})
     keys = ["n_shingles", "one", "two"]
