@@ -628,7 +628,7 @@ def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_price_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggested nightly prices for held-out listings' nights."""
+    """Suggested prices for all nights of the current calendar."""
     from lodgestar.plans import models
     return models.nightly_price_model(_current(spark, folder), read_table(spark, folder, "listings"),
                                       read_table(spark, folder, "listings_details"))

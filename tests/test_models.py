@@ -35,8 +35,10 @@ def test_location_clusters_assign_each_listing_to_its_nearest_centre(spark, mid)
 
 
 def test_price_model_beats_the_median_on_held_out_listings(spark, mid):
-    pred = jobs.nightly_price_model(spark, mid).cache()
+    every = jobs.nightly_price_model(spark, mid).cache()
     cur = jobs.upsert_calendar_latest(spark, mid)
+    assert every.where("suggested_price IS NOT NULL").count() == cur.count()
+    pred = every.where("held_out AND night_price > 0")
     train_median = cur.where(~models.held_out(F.col("listing_id")) & F.col("night_price").isNotNull()) \
         .agg(F.median("night_price")).first()[0]
     r = pred.select(F.avg(F.abs(F.col("night_price") - F.col("suggested_price"))).alias("model"),
