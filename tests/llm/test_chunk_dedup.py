@@ -30,6 +30,29 @@ def test_repeated_passage_is_cut_once(spark):
     assert [rows[i]["n_removed"] for i in (3, 4, 5)] == [0, 0, 0]
 
 
+def test_passages_of_little_more_than_fifty_words_are_cut_whole(spark):
+    rng = random.Random(3)
+    passages = [_prose(rng, 51 + i % 10) for i in range(60)]
+    around = [[_prose(rng, 20) for _ in range(2)] for _ in range(120)]
+    texts = [f"{a} {passages[i % 60]} {b}" for i, (a, b) in enumerate(around)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in chunk_dedup.remove_repeated_passages(docs).collect()}
+    for i, (a, b) in enumerate(around):
+        assert kept[i] == (texts[i] if i < 60 else f"{a} {b}")
+
+
+def test_copies_inside_one_text(spark):
+    rng = random.Random(4)
+    passage = _prose(rng, 60)
+    texts = [f"{passage} {passage} {passage}", "ha " * 500, "é" * 500, passage[:150]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in chunk_dedup.remove_repeated_passages(docs).collect()}
+    assert kept[0].strip() == passage
+    assert 128 <= len(kept[1]) < 200 and set(kept[1].split()) == {"ha"}
+    assert 64 <= len(kept[2]) < 120
+    assert kept[3] == ""
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert chunk_dedup.remove_repeated_passages(docs).count() == 0
