@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.llm import decontamination, jaccard_join, jobs, language_id, mixing, sharding
+from lodgestar.llm.spans import row_key
 from lodgestar.session import scratch_path
 
 
@@ -20,10 +21,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares at least 80% of its runs of five words."""
-    first = (jaccard_join.near_copies(docs, n=5, percent=80).where("doc_id = component_id")
-             .select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group that shares at least 80% of its runs of five words.
+
+    Different texts under one id are different documents; documents without an id come after all others.
+    """
+    docs = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key().alias("row")))
+    first = (jaccard_join.near_copies(docs.select(F.col("_key").alias("doc_id"), "text"), n=5, percent=80)
+             .where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct())
+    return docs.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
