@@ -16,16 +16,26 @@ from pyspark.sql import functions as F
 
 from lodgestar.session import checkpoint_dir
 
-EXACT_DRAW = 10 ** 9  # numpy draws exactly below; above, the normal limit is closer than 1e-4
+NUMPY_LIMIT = 10 ** 9  # numpy draws from smaller populations only
 
 
 def _draw(rng: np.random.Generator, mine: int, others: int, n: int) -> int:
+    """How many of n rows drawn from mine + others are mine: a hypergeometric number, for any population.
+
+    Beyond numpy's limit, the chances of neighbouring numbers follow from each other, beginning at the likeliest.
+    Numbers too far away to be drawn with a chance of 2**-53 are left out.
+    """
     total = mine + others
-    if total < EXACT_DRAW:
+    if total < NUMPY_LIMIT:
         return int(rng.hypergeometric(mine, others, n))
-    mean = n * mine / total
-    spread = (mean * (others / total) * (total - n) / max(1, total - 1)) ** 0.5
-    return int(np.clip(round(rng.normal(mean, spread)), max(0, n - others), min(mine, n)))
+    likeliest = (n + 1) * (mine + 1) // (total + 2)
+    room = 60 + int(12 * (n * (mine / total) * (others / total) * ((total - n) / total)) ** 0.5)
+    first, last = max(0, n - others, likeliest - room), min(mine, n, likeliest + room)
+    k = np.arange(first, last)
+    step = (mine - k) / (k + 1) * ((n - k) / (others - n + k + 1))  # from the chance of k to that of k + 1
+    below, above = step[:likeliest - first], step[likeliest - first:]
+    chances = np.concatenate([np.cumprod(1 / below[::-1])[::-1], [1], np.cumprod(above)]).cumsum()
+    return min(last, first + int(np.searchsorted(chances, rng.random() * chances[-1], "right")))
 
 
 def communication_matrix(blocks: list[int], shards: int, seed: int) -> np.ndarray:

@@ -69,6 +69,16 @@ def test_benchmark_windows(spark):
             [(17, 15, ["b"]), (2, 2, ["a"]), (0, 0, []), (3, 1, [])]
 
 
+def test_draws_from_large_populations_follow_the_exact_law():
+    rng = np.random.default_rng(6)
+    drawn = np.array([sharding._draw(rng, 10 ** 9, 39 * 10 ** 9, 10) for _ in range(20000)])
+    assert abs((drawn == 0).mean() - (39 / 40) ** 10) < 0.015
+    assert abs((drawn == 1).mean() - 10 / 40 * (39 / 40) ** 9) < 0.015
+    matrix = sharding.communication_matrix([10 ** 9, 0, 3, 2 * 10 ** 9 + 1], 7, 1)
+    assert matrix.sum(axis=1).tolist() == [10 ** 9, 0, 3, 2 * 10 ** 9 + 1]
+    assert np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
+
+
 def test_shards_are_even_and_repeatable(spark, corpus):
     rows = _docs(spark, corpus)
     one, two = (sorted(map(str, sharding.shuffle_to_shards(rows, ["doc_id", "text"], 7, blocks=5, cells=3).collect()))
