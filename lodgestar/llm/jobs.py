@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.llm import (chunk_dedup, decontamination, jaccard_join, language_id, language_model, mixing,
-                           quality_rules, sharding, suffix_dedup, toxicity)
+                           packing, quality_rules, sharding, suffix_dedup, toxicity, whitening)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -109,3 +111,19 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document under an n-gram model of six sevenths of them."""
     docs = _table(spark, folder, "documents").withColumn("train", _id_remainder(7) != 2)
     return language_model.score_documents(docs)
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder with the vocabulary, by default the one that TOKENIZER_DIR names.
+    """
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizers or os.environ["TOKENIZER_DIR"])
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four main directions of all distinct ones, each scaled to variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
