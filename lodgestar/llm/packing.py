@@ -56,7 +56,7 @@ class Encoder:
     def ids(self, text: str) -> np.ndarray:
         if LONG_BLANK.search(text):
             return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.fast.encode_ordinary(text), np.uint32)
 
 
 @cache

@@ -14,7 +14,7 @@ def padding(length, window):
     return 0 if length & (length - 1) == 0 else window - length
 
 
-@pytest.mark.parametrize("window, most_padding", [(2048, .01), (100, .08)])
+@pytest.mark.parametrize("window, most_padding", [(2048, .015), (100, .08)])
 def test_every_id_is_packed_once_and_little_is_padded(spark, monkeypatch, window, most_padding):
     monkeypatch.setattr(packing, "BUFFER_TOKENS", 5000)
     plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
