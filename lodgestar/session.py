@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import os
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI casts so bad text raises, AQE for runtime
 # re-planning (partition coalescing, broadcast conversion of sides measured small,
@@ -72,3 +74,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _RUNS = itertools.count()
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query when it ends, not when the driver collects garbage.
+
+    For jobs of many steps that store what they still need. A query started outside keeps its files.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+class ScratchTables:
+    """Tables between the steps of one job, in a folder of their own below the shared scratch folder."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, scratch_path(spark, name)
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and read it back."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that no later step reads."""
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
