@@ -8,9 +8,14 @@ any fixed order of shingles.
 A token-group matrix keeps the rest small. Similar classes form groups; the
 matrix holds the union of each group's rare shingles. A class is compared with
 the members of a group only when it shares at least OVERLAP shingles with that
-union. First, classes are compared with a few leading classes, which joins most
-copies; after that, only groups of other components are opened. Whole families
-of near copies are thus linked without comparing all their pairs.
+union. First, each class is compared with the most similar of a few leading
+classes, which joins most copies; after that, only groups of other components are
+opened. Whole families of near copies are thus linked without comparing all their
+pairs.
+
+Before any text moves, sketches rule pairs out: one bit for each of about as many
+places as the set has shingles, turned over by every shingle that falls there.
+Bits that differ are shingles that only one of two sets has.
 """
 
 from __future__ import annotations
@@ -20,20 +25,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.llm import bytetext
 from lodgestar.llm.spans import row_key
 from lodgestar.operators.components import connected_components
-from lodgestar.session import checkpoint_dir, scratch_path
+from lodgestar.session import ScratchTables, checkpoint_dir, shuffles_removed
 
 OVERLAP = 3
 LEADERS = 8
 SPREAD = 4
 GROUP_MEMBERS = 100
 QUERIES_A_TASK = 500
-SKETCH_BITS = 18
+FREQUENCY_BITS = 18
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -52,16 +57,23 @@ def _least_shared(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def sketch(keys: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each place; places are a power of two, at least the shingles."""
+    places = max(64, 1 << (len(keys) - 1).bit_length()) if len(keys) else 64
+    odd = np.bincount((keys & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
-    """Occurrences of shingles by the upper SKETCH_BITS bits of their hash; a fixed megabyte of counts."""
+    """Occurrences of shingles by the upper FREQUENCY_BITS bits of their hash; a fixed megabyte of counts."""
     part = 1 << 12
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for _, texts in bytetext.text_batches(batches):
             words = texts.words(bytetext.SPACE_DELIMITED)
             keys = words.windows(words.hashes(lower=True), n)[1]
-            total += np.bincount((keys >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
+            total += np.bincount((keys >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(total))
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(total) // part)),
                                           "counts": pa.array([x.tobytes() for x in total.reshape(-1, part)])})
 
@@ -71,14 +83,17 @@ def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
     schema = "part bigint, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()
-    total = np.zeros((1 << SKETCH_BITS) // part * part, np.int64).reshape(-1, part)
+    total = np.zeros((1 << FREQUENCY_BITS) // part * part, np.int64).reshape(-1, part)
     for row in rows:
         total[row["part"]] = np.frombuffer(row["counts"], np.int64)
     return np.minimum(total.ravel(), np.iinfo(np.int32).max).astype(np.int32)
 
 
 def summarise(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, _row, n_shingles, two digests of the set, and its rarest shingles (none if only equal sets can link)."""
+    """doc_id, _row, n_shingles, two digests and a sketch of the set, and its rarest shingles.
+
+    A set that only an equal one can link with has no rarest shingles.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, n))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,34 +103,69 @@ def summarise(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 need = _least_shared(len(keys), percent)
                 rare = []
                 if 100 * len(keys) >= percent * (len(keys) + 1):  # else only an equal set is similar enough
-                    how_often = frequency.value[(keys >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                    how_often = frequency.value[(keys >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
                     rare = keys[np.lexsort((keys, how_often))[:len(keys) - need + OVERLAP]].view(np.int64)
                 rows.append((len(keys), int(keys.sum().view(np.int64)),
-                             int(bytetext.mix(keys ^ _SECOND).sum().view(np.int64)), rare))
-            size, one, two, rare = zip(*rows)
+                             int(bytetext.mix(keys ^ _SECOND).sum().view(np.int64)), rare, sketch(keys)))
+            size, one, two, rare, sketches = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("_row"), pa.array(size, pa.int64()), pa.array(one, pa.int64()),
-                 pa.array(two, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "_row", "n_shingles", "one", "two", "rare"])
+                 pa.array(two, pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                names=["doc_id", "_row", "n_shingles", "one", "two", "rare", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, _row bigint, n_shingles bigint, one bigint, two bigint, "
-                                "rare array<bigint>")
+                                "rare array<bigint>, sketch binary")
 
 
-def open_groups(queries: DataFrame, members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) between each query and the members of the groups it opens.
+def _open_groups(queries: DataFrame, members: DataFrame, about: DataFrame, compare, schema: str) -> DataFrame:
+    """Compare each query with the members of the groups it opens.
 
-    ``queries`` and ``members`` have group and doc; ``texts`` has doc and text. A group with many queries is
-    opened in several tasks.
+    ``queries`` and ``members`` have group and doc; ``about`` has doc and what to compare. A group with many queries
+    is opened in several tasks.
     """
     sized = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERIES_A_TASK).alias("tasks"))
     task = F.pmod(F.xxhash64("doc"), F.col("tasks"))
-    asked = queries.join(sized, "group").select("group", task.alias("task"), "doc").join(texts, "doc")
-    opened = (members.join(sized, "group").join(texts, "doc")
+    asked = queries.join(sized, "group").select("group", task.alias("task"), "doc").join(about, "doc")
+    opened = (members.join(sized, "group").join(about, "doc")
               .withColumn("task", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tasks") - 1)))
-              .select(*(F.col(c).alias(c) for c in asked.columns)))  # new columns: both sides read the same texts
+              .select(*(F.col(c).alias(c) for c in asked.columns)))  # new columns: both sides read the same table
+    return asked.groupBy("group", "task").cogroup(opened.groupBy("group", "task")).applyInPandas(compare, schema)
+
 
+def possible_pairs(queries: DataFrame, members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Queries (a) and members (b) of opened groups that may link, and how many shingles they differ in at least.
+
+    ``sketches`` has doc, size and sketch.
+    """
+    def compare(asked: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+        pairs = []
+        by_length = {}
+        for length, part in opened.groupby(opened["sketch"].str.len()):
+            bits = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, length)
+            by_length[length] = bits, part["doc"].to_numpy(), part["size"].to_numpy()
+        for doc, size, own in zip(asked["doc"], asked["size"], asked["sketch"]):
+            own = np.frombuffer(own, np.uint8)
+            for length in (len(own) // 2, len(own), len(own) * 2):  # other sizes are too different to link
+                if length in by_length:
+                    bits, docs, sizes = by_length[length]
+                    if length < len(own):
+                        apart = bits ^ own[:length] ^ own[length:]
+                    elif length > len(own):
+                        apart = bits[:, :len(own)] ^ bits[:, len(own):] ^ own
+                    else:
+                        apart = bits ^ own
+                    apart = np.bitwise_count(apart).sum(axis=1, dtype=np.int64)
+                    shared = (size + sizes - apart) // 2
+                    may = (100 * shared >= percent * (size + sizes - shared)) & (docs != doc)
+                    pairs += zip([doc] * int(may.sum()), docs[may], apart[may])
+        return pd.DataFrame(pairs, columns=["a", "b", "apart"], dtype="int64")
+
+    return _open_groups(queries, members, sketches, compare, "a bigint, b bigint, apart bigint")
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough; ``texts`` has doc and text."""
     def compare(asked: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
         links = []
         if len(asked) and len(opened):
@@ -135,8 +185,9 @@ def open_groups(queries: DataFrame, members: DataFrame, texts: DataFrame, n: int
                 links += [(doc, other) for other in docs[linked & (docs != doc)]]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return (asked.groupBy("group", "task").cogroup(opened.groupBy("group", "task"))
-            .applyInPandas(compare, "a bigint, b bigint"))
+    queries = pairs.select(F.col("b").alias("group"), F.col("a").alias("doc")).distinct()
+    members = pairs.select(F.col("b").alias("group"), F.col("b").alias("doc")).distinct()
+    return _open_groups(queries, members, texts, compare, "a bigint, b bigint")
 
 
 def _sets(texts: pd.Series, n: int) -> list[np.ndarray]:
@@ -179,8 +230,8 @@ def _leaders(tokens: DataFrame, percent: int) -> DataFrame:
             .where(F.col("count") >= OVERLAP).select("group", "doc", "comparable"))
 
 
-def _remaining_links(tokens: DataFrame, leaders: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Compare each class with the groups whose union of rare shingles shares enough with it.
+def _remaining_pairs(tokens: DataFrame, leaders: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs of each class with the groups whose union of rare shingles shares enough with it.
 
     A group holds members of one component, or lone classes that have a leader in common. Of two components, the
     classes of the smaller one ask; so a group is opened only by classes that rank below one of its members.
@@ -200,7 +251,7 @@ def _remaining_links(tokens: DataFrame, leaders: DataFrame, texts: DataFrame, n:
     asked = (ranked.select("token", "doc", "rank", "size").join(matrix, "token").where("rank < highest").where(fits)
              .groupBy("group", "doc").count().where(F.col("count") >= OVERLAP).select("group", "doc").checkpoint())
     members = docs.select("group", "doc").join(asked.select("group").distinct(), "group")
-    return open_groups(asked, members, texts, n, percent)
+    return possible_pairs(asked, members, sketches, percent)
 
 
 def near_copies(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -214,25 +265,36 @@ def near_copies(docs: DataFrame, n: int, percent: int) -> DataFrame:
         raise ValueError("percent must be between 75 and 100: smaller sets may share fewer shingles than OVERLAP")
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    docs = docs.select("doc_id", "text").withColumn("_row", row_key())
-    summary = summarise(docs, n, percent).checkpoint()
-    classes = (summary.where("n_shingles > 0").groupBy("n_shingles", "one", "two")
-               .agg(F.min("_row").alias("doc"), F.first("rare").alias("rare")))
-    tokens = classes.select("doc", F.col("n_shingles").alias("size"), F.explode("rare").alias("token"))
-    shared = tokens.groupBy("token").count().where("count > 1").select("token")
-    tokens = tokens.join(shared, "token").checkpoint()
-    path = scratch_path(spark, "near-copies")
-    involved = tokens.groupBy("doc").count().where(F.col("count") >= OVERLAP).select("doc")
-    docs.select(F.col("_row").alias("doc"), "text").join(involved, "doc").write.parquet(path)
-    texts = spark.read.parquet(path)
-
-    leaders = _leaders(tokens, percent).checkpoint()
-    asked = leaders.where("comparable").select("group", "doc")
-    members = asked.select("group").distinct().withColumn("doc", F.col("group"))
-    links = open_groups(asked, members, texts, n, percent).checkpoint()
-    links = links.unionByName(_remaining_links(_with_components(tokens, links), leaders, texts, n, percent))
-    found = connected_components(links).withColumnsRenamed({"node": "doc"})
+    tables = ScratchTables(spark, "near-copies")
     keys = ["n_shingles", "one", "two"]
+    docs = docs.select("doc_id", "text").withColumn("_row", row_key())
+    with shuffles_removed(spark):
+        summary = tables.store("summary", summarise(docs, n, percent))
+        sets = summary.where("n_shingles > 0").groupBy(*keys)
+        classes = tables.store("classes", sets.agg(F.min("_row").alias("doc"), F.first("sketch").alias("sketch")))
+        near = Window.partitionBy("token").orderBy("doc")
+        tokens = tables.store("tokens", (
+            sets.agg(F.min("_row").alias("doc"), F.first("rare").alias("rare"))
+            .select("doc", F.col("n_shingles").alias("size"), F.explode("rare").alias("token"))
+            .withColumn("shared", F.lag("doc").over(near).isNotNull() | F.lead("doc").over(near).isNotNull())
+            .where("shared").drop("shared")))
+        involved = tokens.groupBy("doc").count().where(F.col("count") >= OVERLAP).select("doc")
+        sketches = tables.store("sketches", classes.join(involved, "doc").select(
+            "doc", F.col("n_shingles").alias("size"), "sketch"))
+        texts = tables.store("texts", docs.select(F.col("_row").alias("doc"), "text").join(involved, "doc")
+                             .dropDuplicates(["doc"]))
+
+        leaders = tables.store("leaders", _leaders(tokens, percent))
+        asked = leaders.where("comparable").select("group", "doc")
+        members = asked.select("group").distinct().withColumn("doc", F.col("group"))
+        nearest = (possible_pairs(asked, members, sketches, percent).groupBy("a")
+                   .agg(F.min(F.struct("apart", "b")).alias("nearest")).select("a", "nearest.b"))
+        links = tables.store("links", linked_pairs(nearest, texts, n, percent))
+        pairs = tables.store("pairs", _remaining_pairs(_with_components(tokens, links), leaders, sketches, percent))
+        more = tables.store("more-links", linked_pairs(pairs, texts, n, percent))
+        found = tables.store("components", connected_components(links.unionByName(more)))
+        tables.remove("tokens", "sketches", "texts", "leaders", "links", "pairs", "more-links")
+    found = found.withColumnsRenamed({"node": "doc"})
     members = classes.join(found, "doc", "left").select(*keys, F.coalesce("component", "doc").alias("component"))
     least = (summary.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("doc_id"))
              .join(members, keys).groupBy("component").agg(F.min("doc_id").alias("component_id")))
