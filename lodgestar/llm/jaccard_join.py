@@ -20,7 +20,7 @@ Bits that differ are shingles that only one of two sets has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -118,19 +118,42 @@ def summarise(docs: DataFrame, n: int, percent: int) -> DataFrame:
                                 "rare array<bigint>, sketch binary")
 
 
-def _open_groups(queries: DataFrame, members: DataFrame, about: DataFrame, compare, schema: str) -> DataFrame:
+def _open_groups(queries: DataFrame, members: DataFrame, about: DataFrame, load: Callable, gather: Callable,
+                 compare: Callable, schema: str) -> DataFrame:
     """Compare each query with the members of the groups it opens.
 
-    ``queries`` and ``members`` have group and doc; ``about`` has doc and what to compare. A group with many queries
-    is opened in several tasks.
+    ``queries`` and ``members`` have group and doc; ``about`` has doc and what to compare. ``load`` turns a record
+    batch into one value a row, ``gather`` the (doc, value) of all members of a group into what ``compare`` takes
+    with the doc and value of a query. A task reads a group's members first and then streams its queries; a group
+    with many queries is opened in several tasks.
     """
     sized = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERIES_A_TASK).alias("tasks"))
-    task = F.pmod(F.xxhash64("doc"), F.col("tasks"))
-    asked = queries.join(sized, "group").select("group", task.alias("task"), "doc").join(about, "doc")
-    opened = (members.join(sized, "group").join(about, "doc")
-              .withColumn("task", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tasks") - 1)))
-              .select(*(F.col(c).alias(c) for c in asked.columns)))  # new columns: both sides read the same table
-    return asked.groupBy("group", "task").cogroup(opened.groupBy("group", "task")).applyInPandas(compare, schema)
+    asked = queries.join(sized, "group").select(
+        "group", F.pmod(F.xxhash64("doc"), F.col("tasks")).alias("task"), F.lit(True).alias("query"), "doc")
+    opened = members.join(sized, "group").select(
+        "group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tasks") - 1)).alias("task"),
+        F.lit(False).alias("query"), "doc")
+    rows = (asked.unionByName(opened).join(about, "doc").repartition("group", "task")
+            .sortWithinPartitions("group", "task", "query"))
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held, ready = None, [], None
+        for batch, values in load(batches):
+            found = []
+            keys = (batch.column(c).to_pylist() for c in ("group", "task", "query", "doc"))
+            for group, task, query, doc, value in zip(*keys, values):
+                if (group, task) != now:
+                    now, held, ready = (group, task), [], None
+                if not query:
+                    held.append((doc, value))
+                elif held:
+                    ready = ready or gather(held)
+                    found += compare(ready, doc, value)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def possible_pairs(queries: DataFrame, members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -138,60 +161,56 @@ def possible_pairs(queries: DataFrame, members: DataFrame, sketches: DataFrame,
 
     ``sketches`` has doc, size and sketch.
     """
-    def compare(asked: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
+        for batch in batches:
+            bits = (np.frombuffer(x, np.uint8) for x in batch.column("sketch").to_pylist())
+            yield batch, list(zip(batch.column("size").to_pylist(), bits))
+
+    def gather(held: list) -> dict:
+        by_length: dict[int, list] = {}
+        for doc, (size, bits) in held:
+            by_length.setdefault(len(bits), []).append((doc, size, bits))
+        return {length: (np.array(docs), np.array(sizes), np.stack(bits))
+                for length, (docs, sizes, bits) in ((k, zip(*v)) for k, v in by_length.items())}
+
+    def compare(members: dict, doc: int, value: tuple[int, np.ndarray]) -> list[tuple]:
+        size, own = value
         pairs = []
-        by_length = {}
-        for length, part in opened.groupby(opened["sketch"].str.len()):
-            bits = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, length)
-            by_length[length] = bits, part["doc"].to_numpy(), part["size"].to_numpy()
-        for doc, size, own in zip(asked["doc"], asked["size"], asked["sketch"]):
-            own = np.frombuffer(own, np.uint8)
-            for length in (len(own) // 2, len(own), len(own) * 2):  # other sizes are too different to link
-                if length in by_length:
-                    bits, docs, sizes = by_length[length]
-                    if length < len(own):
-                        apart = bits ^ own[:length] ^ own[length:]
-                    elif length > len(own):
-                        apart = bits[:, :len(own)] ^ bits[:, len(own):] ^ own
-                    else:
-                        apart = bits ^ own
-                    apart = np.bitwise_count(apart).sum(axis=1, dtype=np.int64)
-                    shared = (size + sizes - apart) // 2
-                    may = (100 * shared >= percent * (size + sizes - shared)) & (docs != doc)
-                    pairs += zip([doc] * int(may.sum()), docs[may], apart[may])
-        return pd.DataFrame(pairs, columns=["a", "b", "apart"], dtype="int64")
-
-    return _open_groups(queries, members, sketches, compare, "a bigint, b bigint, apart bigint")
+        for length in (len(own) // 2, len(own), len(own) * 2):  # other sizes are too different to link
+            if length in members:
+                docs, sizes, bits = members[length]
+                if length < len(own):
+                    apart = bits ^ own[:length] ^ own[length:]
+                elif length > len(own):
+                    apart = bits[:, :len(own)] ^ bits[:, len(own):] ^ own
+                else:
+                    apart = bits ^ own
+                apart = np.bitwise_count(apart).sum(axis=1, dtype=np.int64)
+                shared = (size + sizes - apart) // 2
+                may = (100 * shared >= percent * (size + sizes - shared)) & (docs != doc)
+                pairs += zip([doc] * int(may.sum()), docs[may].tolist(), apart[may].tolist())
+        return pairs
+
+    return _open_groups(queries, members, sketches, load, gather, compare, "a bigint, b bigint, apart bigint")
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough; ``texts`` has doc and text."""
-    def compare(asked: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+        for batch, part in bytetext.text_batches(batches):
+            yield batch, shingle_sets(part, n)
+
+    def compare(members: list, doc: int, keys: np.ndarray) -> list[tuple]:
         links = []
-        if len(asked) and len(opened):
-            sets = _sets(opened["text"], n)
-            size = np.array([len(s) for s in sets])
-            owner = np.repeat(np.arange(len(sets)), size)
-            tokens = np.concatenate(sets)
-            order = np.argsort(tokens, kind="stable")
-            tokens, owner = tokens[order], owner[order]
-            docs = opened["doc"].to_numpy()
-            for doc, keys in zip(asked["doc"], _sets(asked["text"], n)):
-                first, last = np.searchsorted(tokens, keys), np.searchsorted(tokens, keys, "right")
-                count = last - first
-                at = np.repeat(last - np.cumsum(count), count) + np.arange(count.sum())
-                shared = np.bincount(owner[at], minlength=len(sets))
-                linked = 100 * shared >= percent * (len(keys) + size - shared)
-                links += [(doc, other) for other in docs[linked & (docs != doc)]]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        for other, others in members:
+            shared = len(np.intersect1d(keys, others, assume_unique=True))
+            if 100 * shared >= percent * (len(keys) + len(others) - shared):
+                links.append((doc, other))
+        return links
 
     queries = pairs.select(F.col("b").alias("group"), F.col("a").alias("doc")).distinct()
     members = pairs.select(F.col("b").alias("group"), F.col("b").alias("doc")).distinct()
-    return _open_groups(queries, members, texts, compare, "a bigint, b bigint")
-
-
-def _sets(texts: pd.Series, n: int) -> list[np.ndarray]:
-    return [keys for _, _, part in bytetext.Texts.of(texts.tolist()).slices() for keys in shingle_sets(part, n)]
+    return _open_groups(queries, members, texts, load, list, compare, "a bigint, b bigint")
 
 
 def _similar_sizes(one: str, other: str, percent: int) -> Column:
