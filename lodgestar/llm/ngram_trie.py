@@ -11,6 +11,10 @@ from __future__ import annotations
 import numpy as np
 
 
+# For each byte and k from 0: where its k-th one stands, from the left.
+_ONES = np.array([(np.flatnonzero(np.unpackbits(np.uint8(byte))).tolist() + [0] * 8)[:8] for byte in range(256)])
+
+
 class EliasFano:
     """A strictly increasing sequence of numbers below ``universe``: low bits as they are, high bits in unary."""
 
@@ -28,8 +32,13 @@ class EliasFano:
     def _zero(self, k: np.ndarray) -> np.ndarray:
         """Where the k-th zero (from 0) stands."""
         word = np.searchsorted(self.zeros, k, "right") - 1
-        inside = np.cumsum(np.unpackbits(~self.high[word], axis=1), axis=1, dtype=np.uint8)
-        return word * 64 + (inside > (k - self.zeros[word])[:, None]).argmax(axis=1)
+        rest = k - self.zeros[word]
+        zeros = ~self.high[word]
+        count = np.bitwise_count(zeros)
+        up_to = np.cumsum(count, axis=1, dtype=np.uint8)
+        byte = (up_to > rest[:, None]).argmax(axis=1)
+        row = np.arange(len(k))
+        return word * 64 + byte * 8 + _ONES[zeros[row, byte], rest - (up_to[row, byte] - count[row, byte])]
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value in the sequence, -1 where it is missing."""
@@ -40,14 +49,17 @@ class EliasFano:
             start = np.where(bucket > 0, self._zero(np.maximum(bucket - 1, 0)) + 1 - bucket, 0)
             end = self._zero(bucket) - bucket
             low = (part & ((1 << self.shift) - 1)).astype(self.low.dtype)
-            open_ = np.flatnonzero(start < end)
-            while len(open_):
-                at = start[open_]
-                hit = self.low[at] == low[open_]
-                out[first + open_[hit]] = at[hit]
-                start[open_] += 1
-                open_ = open_[~hit]
-                open_ = open_[start[open_] < end[open_]]
+            high = end.copy()
+            open_ = np.flatnonzero(start < high)
+            while len(open_):  # halve what is left of each bucket
+                middle = (start[open_] + high[open_]) // 2
+                less = self.low[middle] < low[open_]
+                start[open_[less]] = middle[less] + 1
+                high[open_[~less]] = middle[~less]
+                open_ = open_[start[open_] < high[open_]]
+            inside = np.flatnonzero(start < end)
+            hit = inside[self.low[start[inside]] == low[inside]]
+            out[first + hit] = start[hit]
         return out
 
 
