@@ -7,7 +7,9 @@ into zeros and ones while the source's words and documents keep their totals:
 three undecided documents at a time move along the one direction that changes
 neither total, until one of them is decided. Blocks run side by side and each
 leaves at most two undecided; those meet again in fewer blocks, until one block
-a source is left, whose last two are rounded to the nearest total.
+a source is left, whose last two are rounded to the nearest total. If one of them
+was large, that misses the total; documents that are no larger than the miss then
+get one copy more or less, until the source's smallest ones can't mend it further.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from lodgestar.session import checkpoint_dir
 
 EPSILON = 1e-9
+POOL = 4
+BUCKETS = 4096
 
 
 def source_targets(rows: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: float = 3.0) -> DataFrame:
@@ -83,6 +87,41 @@ def land(chance: list[float], size: list[float]) -> list[float]:
     return out
 
 
+def _mend(done: DataFrame, cap: int) -> DataFrame:
+    """Change the copies of short documents by one where their source misses its target by more than their sizes.
+
+    Short are the documents in the smallest classes of size (powers of two) that hold POOL times the miss together, if
+    there are as many. They change in a random order until the next one no longer fits. Sums over BUCKETS parts of that
+    order come first, so no source is ordered in one task.
+    """
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    missed = done.groupBy(F.col("source").alias("_source")).agg(
+        (F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("_miss"))
+    changeable = ((F.col("size") > 0) & (F.col("size") <= F.abs("_miss"))
+                  & F.when(F.col("_miss") > 0, F.col("copies") < cap).otherwise(F.col("copies") > 0))
+    rows = (done.join(missed, same).drop("_source")
+            .withColumns({"_class": F.when(changeable, F.floor(F.log2("size"))),
+                          "_bucket": F.pmod("_order", F.lit(BUCKETS))}).checkpoint())
+    so_far = Window.partitionBy("source").orderBy("_class").rowsBetween(Window.unboundedPreceding, -1)
+    classes = (rows.where("_class IS NOT NULL").groupBy("source", "_class")
+               .agg(F.sum("size").alias("_sum"), F.max(F.abs("_miss")).alias("_want"))
+               .withColumn("_smaller", F.coalesce(F.sum("_sum").over(so_far), F.lit(0)))
+               .where(F.col("_smaller") < POOL * F.col("_want"))
+               .groupBy(F.col("source").alias("_source")).agg(F.max("_class").alias("_largest")))
+    rows = rows.join(classes, same, "left").drop("_source").withColumn(
+        "_part", F.when(F.col("_class") <= F.col("_largest"), F.col("size")).otherwise(F.lit(0)))
+    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (rows.groupBy("source", "_bucket").agg(F.sum("_part").alias("_sum"))
+               .select(F.col("source").alias("_source"), F.col("_bucket").alias("_own"),
+                       F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy("source", "_bucket").orderBy("_order", "size", "copies") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = (F.col("_part") > 0) & (F.col("_before") + F.sum("_part").over(inside) <= F.abs("_miss"))
+    return (rows.join(buckets, same & (F.col("_bucket") == F.col("_own")))
+            .withColumn("copies", F.col("copies") + F.when(changed, F.signum("_miss")).otherwise(0).cast("int"))
+            .select(done.columns))
+
+
 def _decide(seed: int, last: bool):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["_order", "size"], kind="stable").reset_index(drop=True)
@@ -125,5 +164,5 @@ def choose_copies(rows: DataFrame, keys: list[str], weights: tuple[int, ...] = (
         settled = decided.where(~between)
         done = settled if done is None else done.unionByName(settled)
         open_, most = decided.where(between), 2 * blocks
-    return done.select(*columns, "source_size", "target",
-                       (F.col("_whole") + F.round("_chance")).cast("int").alias("copies"))
+    done = done.withColumn("copies", (F.col("_whole") + F.round("_chance")).cast("int"))
+    return _mend(done, cap).select(*columns, "source_size", "target", "copies")

@@ -100,6 +100,22 @@ def test_mix_hits_its_targets(spark, corpus):
     assert mixing.choose_copies(sized.limit(0), ["doc_id"]).count() == 0
 
 
+def test_mix_makes_up_for_a_large_document(spark):
+    rng = random.Random(8)
+    sizes = {"a": [20000] + [rng.randint(5, 60) for _ in range(2500)], "b": [rng.randint(5, 60) for _ in range(2000)],
+             None: [7000, 9000, 8000] + [rng.randint(100, 300) for _ in range(60)], "d": [500], "e": [0, None]}
+    rows = [(f"{source}{i}", source, size) for source, own in sizes.items() for i, size in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id string, source string, size bigint")
+    for seed in range(3):
+        mixed, again = (mixing.choose_copies(given, ["doc_id"], seed=seed, block_rows=500).toPandas()
+                        .sort_values("doc_id", ignore_index=True) for given in (docs, docs.repartition(5)))
+        assert len(mixed) == len(rows) and mixed["copies"].between(0, 3).all()
+        assert mixed["copies"].equals(again["copies"])
+        miss = {source: abs((own["size"] * own["copies"]).sum() - own["target"].iloc[0])
+                for source, own in mixed.groupby(mixed["source"].fillna("none"))}
+        assert miss["a"] <= 60 and miss["b"] <= 60 and miss["none"] <= 300
+
+
 def test_language_of_held_out_texts(spark, corpus):
     docs = _docs(spark, corpus)
     found = language_id.identify(docs, language_id.train(docs.where("doc_id % 2 = 0"))).toPandas()
