@@ -38,11 +38,15 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' word counts come near their target shares."""
-    sizes = docs.groupBy("doc_id", "source").agg(F.sum(jobs.word_count()).alias("size"))
-    copies = (mixing.choose_copies(sizes, ["doc_id"]).where("copies > 0")
-              .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+    """Repeat or leave out documents so that the sources' word counts come near their target shares.
+
+    Rows equal in id, text and source are repeated or left out together.
+    """
+    keyed = docs.withColumn("_row", row_key())
+    sizes = keyed.groupBy("_row", "source").agg(F.sum(jobs.word_count()).alias("size"))
+    copies = (mixing.choose_copies(sizes, ["_row"]).where("copies > 0")
+              .select(F.col("_row").alias("_mixed"), F.col("source").alias("_source"), "copies"))
+    return (keyed.join(copies, (F.col("_row") == F.col("_mixed")) & F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
