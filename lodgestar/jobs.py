@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgestar.plans import acceptance, star
+from lodgestar.plans import acceptance, competitors, star
 from lodgestar.plans.refresh import stage_star_schema
 from lodgestar.session import scratch_path
 from lodgestar.sources import read_sources, read_table
@@ -716,3 +716,11 @@ def registration_night_use(spark: SparkSession, folder: str) -> DataFrame:
     """Occupied nights per registered home and year."""
     from lodgestar.plans import stays
     return stays.registration_night_use(_current(spark, folder), read_table(spark, folder, "listings"))
+
+
+# --- competitors ---------------------------------------------------------------------
+
+def competitor_set_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy and daily rate of each listing beside its ten nearest comparable listings."""
+    return competitors.competitor_set_benchmark(*(read_table(spark, folder, name) for name in
+                                                  ("listings", "listings_details", "calendar")))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions import EARTH_RADIUS_M, haversine_m, normalize_name
 from lodgestar.operators import broadcast_if_small, dedup_keep_first
+from lodgestar.operators.nearest import nearest_in_groups, with_cell, with_near_cells
 from lodgestar.sources.geojson import parse_features
 
 # Side of the grid cells indexing boundary features, in degrees.
@@ -104,36 +105,20 @@ def neighbourhood_name_vs_shape(listings: DataFrame, shapes: DataFrame, neighbou
     return j.where(~F.coalesce(same, F.lit(False))).select("listing_id", "stated_neighbourhood", "shape_neighbourhood")
 
 
-def _radius_cells(points: DataFrame, radius_m: float) -> tuple[float, float]:
-    """Cell sides (degrees of latitude, longitude) no smaller than the radius anywhere in the data.
-
-    A great-circle distance d bounds the latitude gap by d / R and the longitude
-    gap by about d / (R cos(lat)); the longitude side uses the largest absolute
-    latitude present (plus one cell, with a 5% margin), so neighbours within the
-    radius always lie in the 3 x 3 block of cells around a point.
-    """
-    dlat = math.degrees(radius_m / EARTH_RADIUS_M)
-    top = points.agg(F.max(F.abs("latitude")).alias("m")).first()["m"] or 0.0
-    lat = min(abs(top) + dlat, 89.0)
-    return dlat, min(360.0, 1.05 * dlat / math.cos(math.radians(lat)))
-
-
 def listings_within_radius(listings: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """Per listings row: other listings rows within ``radius_m`` metres (identical points included).
 
     Listings at exactly the same point are first collapsed into one weighted
     point, so a building with many units adds one candidate, not one per unit.
-    Distinct points then meet through the 3 x 3 block of grid cells around them.
+    Distinct points then meet through the 3 x 3 block of grid cells around them,
+    also across 180 degrees of longitude.
     """
     pts = listings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
         .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("w"))
-    dlat, dlon = _radius_cells(pts, radius_m)
-    cells = pts.withColumn("cy", _cell(F.col("latitude"), dlat)).withColumn("cx", _cell(F.col("longitude"), dlon))
-    offsets = F.array(*[F.struct(F.lit(a).alias("dy"), F.lit(b).alias("dx")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    probe = cells.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                         F.explode(offsets).alias("o"), "cy", "cx") \
-        .select("lat", "lon", (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"))
-    pairs = probe.join(cells, ["cy", "cx"]).where(
+    reach = F.lit(math.degrees(radius_m / EARTH_RADIUS_M) * (1 + 1e-9))
+    cells = with_cell(pts, reach)
+    probe = with_near_cells(pts.drop("w"), reach).withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
+    pairs = probe.join(cells, ["band", "cell"]).where(
         haversine_m(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")) <= F.lit(radius_m))
     near = pairs.groupBy("lat", "lon").agg(F.sum("w").alias("near"))
     rows = listings.select(F.col("id").alias("listing_id"), "latitude", "longitude")
@@ -192,73 +177,13 @@ SELECT l.id AS listing_id, count(h.other) FILTER (WHERE h.other <> l.line_no AND
 FROM listings l LEFT JOIN h ON h.line_no = l.line_no GROUP BY l.line_no, l.id"""
 
 
-# Search radii of the nearest-neighbour rounds, in metres: each round covers four times the last,
-# up to half the Earth's circumference, which covers every point.
-KNN_FIRST_RADIUS_M = 50.0
-KNN_GROWTH = 4.0
-
-
 def nearest_listings(listings: DataFrame, k: int = 5) -> DataFrame:
-    """For each listings row, the ``k`` nearest other rows by great-circle distance (ties to the smaller id).
-
-    Rows at the same point are collapsed into one point carrying its ``k + 1``
-    smallest (id, row) pairs, which is all any query can need from it. Each
-    round looks for every unresolved point's ``k + 1`` nearest rows among the
-    points in the 3 x 3 block of grid cells of the round's radius; a point is
-    settled once its ``k + 1``-th candidate lies within that radius, because
-    the block covers everything that close. Unsettled points retry with a
-    radius four times larger, so dense areas settle with tiny cells and only
-    sparse points ever look far. The settled lists are exact.
-    """
-    spark = listings.sparkSession
-    from lodgestar.session import checkpoint_dir
-    checkpoint_dir(spark)
-    rows = listings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
-        .select(F.col("id"), F.col("line_no"), "latitude", "longitude")
-    pts = rows.groupBy("latitude", "longitude").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("id", "line_no"))), 1, k + 1).alias("members"))
-    pts = pts.checkpoint(eager=True)
-    top = pts.agg(F.max(F.abs("latitude")).alias("m")).first()["m"] or 0.0
-    unresolved = pts.select("latitude", "longitude")
-    settled = None
-    radius, last = KNN_FIRST_RADIUS_M, False
-    while True:
-        last = radius >= math.pi * EARTH_RADIUS_M
-        dlat = math.degrees(radius / EARTH_RADIUS_M)
-        lat = min(abs(top) + dlat, 89.0)
-        dlon = min(360.0, 1.05 * dlat / math.cos(math.radians(lat)))
-        if last:
-            dlat, dlon = 360.0, 720.0
-        cells = pts.withColumn("cy", _cell(F.col("latitude"), dlat)).withColumn("cx", _cell(F.col("longitude"), dlon))
-        offsets = F.array(*[F.struct(F.lit(a).alias("dy"), F.lit(b).alias("dx")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        probe = unresolved.select(F.col("latitude").alias("plat"), F.col("longitude").alias("plon"),
-                                  _cell(F.col("latitude"), dlat).alias("cy0"), _cell(F.col("longitude"), dlon).alias("cx0"),
-                                  F.explode(offsets).alias("o")) \
-            .select("plat", "plon", (F.col("cy0") + F.col("o.dy")).alias("cy"), (F.col("cx0") + F.col("o.dx")).alias("cx")) \
-            .distinct()
-        cand = probe.join(cells, ["cy", "cx"]).select(
-            "plat", "plon", haversine_m(F.col("plat"), F.col("plon"), F.col("latitude"), F.col("longitude")).alias("d"),
-            F.explode("members").alias("m"))
-        w = Window.partitionBy("plat", "plon").orderBy("d", "m.id", "m.line_no")
-        best = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k + 1)
-        summary = best.groupBy("plat", "plon").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("far"))
-        done = summary.where(F.lit(last) | ((F.col("n") == k + 1) & (F.col("far") <= F.lit(radius)))) \
-            .select("plat", "plon")
-        now = best.join(done, ["plat", "plon"], "left_semi").select(
-            "plat", "plon", "d", F.col("m.id").alias("nid"), F.col("m.line_no").alias("nrow"))
-        now = now.checkpoint(eager=True)
-        settled = now if settled is None else settled.unionByName(now)
-        unresolved = unresolved.join(done.select(F.col("plat").alias("latitude"), F.col("plon").alias("longitude")),
-                                     ["latitude", "longitude"], "left_anti").checkpoint(eager=True)
-        if last or unresolved.limit(1).count() == 0:
-            break
-        radius *= KNN_GROWTH
-    j = rows.join(settled, (rows["latitude"] == settled["plat"]) & (rows["longitude"] == settled["plon"])) \
-        .where(F.col("nrow") != F.col("line_no"))
-    w = Window.partitionBy("line_no").orderBy("d", "nid", "nrow")
-    ranked = j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("id").alias("listing_id"), F.col("rank").cast("int"),
-                         F.col("nid").alias("neighbour_id"), F.col("d").alias("distance_m"))
+    """For each listings row, the ``k`` nearest other rows by great-circle distance (ties to the smaller id)."""
+    points = listings.select(F.struct("id", "line_no").alias("id"), F.struct(F.lit(1)).alias("group"),
+                             "latitude", "longitude")
+    return nearest_in_groups(points, k).select(
+        F.col("id.id").alias("listing_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("neighbour_id.id").alias("neighbour_id"), "distance_m")
 
 
 NEAREST_LISTINGS_SQL = """
