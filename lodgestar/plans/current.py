@@ -7,16 +7,19 @@ same table and re-merging a batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.functions import occupancy_flag, parse_date, parse_money
 from lodgestar.operators import dedup_keep_first
 from lodgestar.plans import sqlparts as q
+from lodgestar.sinks.parts import PartedTable
 
 CURRENT_COLUMNS = ["listing_id", "date", "available", "occupied_flag", "night_price",
                    "minimum_nights", "scraped_at"]
 KEY = ["listing_id", "date"]
+CURRENT_SCHEMA = ("listing_id bigint, date date, available string, occupied_flag int, night_price double, "
+                  "minimum_nights int, scraped_at timestamp_ntz")
 
 
 def calendar_nights(calendar: DataFrame, *more: str) -> DataFrame:
@@ -62,4 +65,28 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     return dedup_keep_first(both, KEY, [F.col("scraped_at").desc(), F.col("__new").asc()]).select(*CURRENT_COLUMNS)
 
 
+def _month(date: Column) -> Column:
+    return (F.year(date) * 12 + F.month(date)).cast("int")
+
+
+def stored_calendar(spark: SparkSession, table: str) -> DataFrame:
+    """The current calendar kept in the folder ``table``."""
+    return PartedTable(spark, table, CURRENT_SCHEMA).read()
+
+
+def merge_into_calendar(table: str, batch: DataFrame) -> None:
+    """Merge a raw calendar batch into the current calendar kept in the folder ``table``, made if absent.
+
+    The table has a part for each month of nights. Only months that the batch has nights of are read and written, so
+    the work follows the batch, not the years of nights behind it.
+    """
+    stored = PartedTable(batch.sparkSession, table, CURRENT_SCHEMA)
+    nights = parse_date(F.col("date"))
+    months = batch.where(F.col("date").isNotNull()).select(_month(nights).alias("month")).distinct()
+    touched = [row["month"] for row in months.collect()]
+    if touched:
+        merged = merge_current(stored.read(touched), batch)
+        stored.replace(merged.withColumn("month", _month(F.col("date"))), "month")
+
+
 UPSERT_CALENDAR_LATEST_SQL = "WITH " + q.CURRENT + "\nSELECT * FROM current_calendar"

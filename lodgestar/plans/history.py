@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgestar.functions import parse_date, parse_money
 from lodgestar.operators import attach_scalars, gapless_keys
 from lodgestar.plans import sqlparts as q
 from lodgestar.plans.star import DIM_LISTING_COLUMNS, dim_listing, first_listing_rows
+from lodgestar.sinks.parts import PartedTable
 
 TRACKED = ["name", "property_type", "room_type", "price", "description"]
+VERSION_SCHEMA = ("listing_id bigint, line_no bigint, opens boolean, version int, valid_from timestamp_ntz, "
+                  "valid_to timestamp_ntz, name string, property_type string, room_type string, price string, "
+                  "description string")
+# Parts of the stored history; a correction of a few listings rewrites their parts only.
+HISTORY_PARTS = 32
 
 
 def dim_listing_history(details: DataFrame) -> DataFrame:
@@ -32,22 +38,64 @@ def dim_listing_history(details: DataFrame) -> DataFrame:
                       "valid_to", F.col("valid_to").isNull().alias("is_current"), *TRACKED)
 
 
-def merge_history(history: DataFrame, new_details: DataFrame) -> DataFrame:
-    """Merge new detail versions into a stored history: rebuild each touched listing's intervals.
+def listing_versions(details: DataFrame) -> DataFrame:
+    """Every version of each listing: those that open an interval with it, repeats with their time alone.
 
-    Listings without new rows keep their stored intervals unchanged; for the
-    others the stored interval starts are replayed with the new versions, which
-    closes the previous current interval where an attribute changed. New
-    versions must be scraped after the stored ones (a later export); a version
-    older than stored history needs a rebuild with :func:`dim_listing_history`.
+    Repeats say when an attribute set was seen again. A late version can then cut an interval in two, as a rebuild
+    from all exports would. Null attributes of a repeat stand for those of the interval that it falls in.
     """
-    touched = new_details.select(F.col("id").alias("listing_id")).distinct()
-    keep = history.join(touched, "listing_id", "left_anti")
-    replay = history.join(touched, "listing_id", "left_semi").select(
-        F.col("listing_id").alias("id"), F.lit(-1).cast("bigint").alias("line_no"),
-        F.col("valid_from").alias("last_scraped"), *TRACKED)
-    rebuilt = dim_listing_history(replay.unionByName(new_details.select("id", "line_no", "last_scraped", *TRACKED)))
-    return keep.unionByName(rebuilt)
+    w = Window.partitionBy("id").orderBy("last_scraped", "line_no")
+    attrs = F.struct(*TRACKED)
+    v = details.select("id", "line_no", "last_scraped", *TRACKED).distinct().withColumn("__prev", F.lag(attrs).over(w))
+    v = v.withColumn("opens", F.col("__prev").isNull() | ~attrs.eqNullSafe(F.col("__prev")))
+    later = Window.partitionBy("id").orderBy(F.desc("last_scraped"), F.desc("line_no")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    v = (v.withColumn("version", F.sum(F.col("opens").cast("int")).over(w).cast("int"))
+         .withColumn("__next", F.last(F.when(F.col("opens"), F.struct("last_scraped")), ignorenulls=True).over(later)))
+    return v.select(F.col("id").alias("listing_id"), "line_no", "opens", "version",
+                    F.col("last_scraped").alias("valid_from"),
+                    F.when(F.col("opens"), F.col("__next.last_scraped")).alias("valid_to"),
+                    *[F.when(F.col("opens"), F.col(c)).alias(c) for c in TRACKED])
+
+
+def merge_versions(stored: DataFrame, details: DataFrame) -> DataFrame:
+    """The versions of :func:`listing_versions` after more detail rows, whatever their age.
+
+    Rows merged before change nothing.
+    """
+    interval = Window.partitionBy("listing_id", "version").orderBy(F.desc("opens"))
+    opening = F.first(F.struct(*TRACKED)).over(interval)
+    known = stored.withColumn("__attrs", opening).select(
+        F.col("listing_id").alias("id"), "line_no", F.col("valid_from").alias("last_scraped"),
+        *[F.col(f"__attrs.{c}").alias(c) for c in TRACKED])
+    return listing_versions(known.unionByName(details.select(known.columns)))
+
+
+def intervals(versions: DataFrame) -> DataFrame:
+    """The validity intervals among stored versions, in the columns of :func:`dim_listing_history`."""
+    return versions.where("opens").select("listing_id", "version", "valid_from", "valid_to",
+                                          F.col("valid_to").isNull().alias("is_current"), *TRACKED)
+
+
+def _part(listing_id: Column) -> Column:
+    return F.pmod(F.xxhash64(listing_id), F.lit(HISTORY_PARTS)).cast("int")
+
+
+def stored_history(spark: SparkSession, table: str) -> DataFrame:
+    """The listing history kept in the folder ``table``."""
+    return intervals(PartedTable(spark, table, VERSION_SCHEMA).read())
+
+
+def merge_into_history(table: str, details: DataFrame) -> None:
+    """Merge a detail export into the listing history kept in the folder ``table``, made if absent.
+
+    Exports may come in any order and more than once. Only parts that hold listings of the export are rewritten.
+    """
+    stored = PartedTable(details.sparkSession, table, VERSION_SCHEMA)
+    touched = [row["part"] for row in details.select(_part(F.col("id")).alias("part")).distinct().collect()]
+    if touched:
+        merged = merge_versions(stored.read(touched), details)
+        stored.replace(merged.withColumn("part", _part(F.col("listing_id"))), "part")
 
 
 def calendar_with_listing_version(calendar: DataFrame, history: DataFrame) -> DataFrame:

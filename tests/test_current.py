@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lodgestar.plans.current import merge_current, upsert_calendar_latest
+from lodgestar.plans.current import merge_current, merge_into_calendar, stored_calendar, upsert_calendar_latest
 from lodgestar.sources import read_table
 
 
@@ -33,3 +33,18 @@ def test_late_older_row_never_replaces_a_newer_one(spark):
     state = merge_current(upsert_calendar_latest(new), old)
     row = state.first()
     assert (row["available"], row["night_price"], row["occupied_flag"]) == ("f", 10.0, 1)
+
+
+def test_a_stored_calendar_takes_batches_in_any_order_and_rewrites_only_their_months(spark, small, tmp_path):
+    cal = read_table(spark, small, "calendar")
+    full = _rows(upsert_calendar_latest(cal))
+    early = F.col("scraped_at") < F.lit("2025-01-01").cast("timestamp_ntz")
+    table = str(tmp_path / "calendar")
+    for batch in (cal.where(~early), cal.where(early), cal.where(~early), cal.limit(0)):
+        merge_into_calendar(table, batch)
+    assert _rows(stored_calendar(spark, table)) == full
+    before = {p.name for p in (tmp_path / "calendar" / "rows").iterdir()}
+    merge_into_calendar(table, cal.where(F.col("date").startswith("2025-03")))
+    (update,) = [p for p in (tmp_path / "calendar" / "rows").iterdir() if p.name not in before]
+    assert [p.name for p in update.glob("part=*")] == [f"part={2025 * 12 + 3}"]
+    assert _rows(stored_calendar(spark, table)) == full
