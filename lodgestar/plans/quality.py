@@ -7,7 +7,7 @@ per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,27 +22,42 @@ CALENDAR_COLUMNS = [c for c, _ in SOURCE_SCHEMAS["calendar"]]
 _BLANK = f"^{EDGE_WHITESPACE}*$"
 
 
+def _value_text(c: Column, typ: T.DataType) -> Column:
+    """Text that is equal exactly where the values are."""
+    if isinstance(typ, T.StringType):
+        return c
+    if isinstance(typ, (T.FloatType, T.DoubleType)):
+        return (c + F.lit(0.0)).cast("string")  # -0.0 equals 0.0
+    return F.to_json(c) if isinstance(typ, T.ArrayType) else c.cast("string")
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, nulls, distinct non-null values and blank strings.
 
-    One aggregation pass per table computes every column's measures together.
+    Rows become (column, value) pairs, counted per distinct value and then per column. So a common value leaves each
+    task once, and no row is copied whole for each of its columns.
     """
     out = None
     for name, df in tables.items():
-        aggs, cols = [F.count(F.lit(1)).alias("__rows")], []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            is_str = isinstance(field.dataType, T.StringType)
-            aggs += [F.count(c).alias(f"__nn{i}"), F.count_distinct(c).alias(f"__d{i}"),
-                     (F.count(F.when(c.rlike(_BLANK), 1)) if is_str else F.lit(0)).alias(f"__b{i}")]
-            cols.append(F.struct(F.lit(field.name).alias("column_name"),
-                                 (F.col("__rows") - F.col(f"__nn{i}")).cast("bigint").alias("nulls"),
-                                 F.col(f"__d{i}").cast("bigint").alias("distinct_values"),
-                                 F.col(f"__b{i}").cast("bigint").alias("blank_values")))
-        one = df.agg(*aggs).select(F.col("__rows").cast("bigint").alias("row_count"),
-                                   F.explode(F.array(*cols)).alias("p"))
-        part = one.select(F.lit(name).alias("table_name"), "p.column_name", "row_count", "p.nulls",
-                          "p.distinct_values", "p.blank_values")
+        fields = df.schema.fields
+        pairs = [F.struct(F.lit(i).alias("place"), _value_text(F.col(f"`{f.name}`"), f.dataType).alias("value"))
+                 for i, f in enumerate(fields)]
+        values = (df.select(F.inline(F.array(*pairs))).groupBy("place", "value")
+                  .agg(F.count(F.lit(1)).alias("rows")))
+        texts = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+        blank = F.col("place").isin(texts) & F.col("value").rlike(_BLANK)
+        counts = values.groupBy("place").agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.sum(F.when(blank, F.col("rows")).otherwise(0)).alias("blank_values"))
+        # A table without rows has no pairs, but its columns are listed.
+        columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)],
+                                                  "place int, column_name string")
+        part = columns.join(counts, "place", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("row_count", "nulls", "distinct_values", "blank_values")])
         out = part if out is None else out.unionByName(part)
     return out
 
